@@ -1,0 +1,72 @@
+"""Feature preparation fitted on one training split.
+
+Learns which candidate features are numeric and not wholly missing in the
+split, and the exact median of each; transforming adds absent features as
+missing, fills gaps with the medians and assembles the feature vector.  The
+statistics are one row per feature, so the fitted state is tiny whatever the
+data size.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from planetsift.operators.prepare import feature_medians
+from planetsift.spec import FEATURES
+
+EXCLUDED = ("row_id", "label", "fold", "weight", "mission")
+
+
+@dataclass
+class Preprocessor:
+    features: list[str]
+    fills: dict[str, float]
+
+    @classmethod
+    def fit(cls, df: DataFrame, candidates: Sequence[str] = FEATURES, exclude: Sequence[str] = EXCLUDED,
+            max_null_rate: float | None = None) -> "Preprocessor":
+        """Numeric candidate columns of ``df``, minus wholly missing ones (or
+        those missing more than ``max_null_rate``), with their exact medians."""
+        numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
+        cols = [c for c in candidates if c in numeric and c not in exclude]
+        stats = feature_medians(df, cols).collect()
+        total = df.count() if max_null_rate is not None else None
+        kept, fills = [], {}
+        for r in sorted(stats, key=lambda r: r["position"]):
+            if r["dropped"]:
+                continue
+            if total and 1.0 - r["non_null"] / total > max_null_rate:
+                continue
+            kept.append(r["feature"])
+            fills[r["feature"]] = float(r["median"])
+        return cls(kept, fills)
+
+    def filled_columns(self, df: DataFrame) -> list:
+        """Kept features in fitted order: absent ones added as missing, NaN
+        treated as missing, then filled with the training median."""
+        out = []
+        for f in self.features:
+            raw = F.col(f).cast("double") if f in df.columns else F.lit(None).cast("double")
+            clean = F.when(~F.isnan(raw), raw)
+            out.append(F.coalesce(clean, F.lit(self.fills[f])).alias(f))
+        return out
+
+    def transform(self, df: DataFrame, keep: Sequence[str] = (), vector: str = "features") -> DataFrame:
+        """``keep`` columns plus the filled features and their vector."""
+        filled = df.select(*[F.col(c) for c in keep], *self.filled_columns(df))
+        return VectorAssembler(inputCols=self.features, outputCol=vector, handleInvalid="keep").transform(filled)
+
+    def to_json(self) -> str:
+        return json.dumps({"features": self.features, "fills": self.fills})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Preprocessor":
+        d = json.loads(text)
+        return cls(list(d["features"]), {k: float(v) for k, v in d["fills"].items()})
