@@ -249,3 +249,44 @@ def catalog_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_pos", "n_neg", "roc_auc", "pr_auc"
     )
 
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+# Text that is a decimal number after trimming surrounding white space.
+_NUM = "CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
+
+DEPTH_UNIT_BY_MISSION_SQL = f"""
+WITH v AS (
+  SELECT 'KEPLER' AS mission, 'koi_depth' AS source_column, {_NUM.format(c="koi_depth")} AS v FROM koi_catalog
+  UNION ALL SELECT 'K2', 'pl_trandep', {_NUM.format(c="pl_trandep")} FROM k2_catalog
+  UNION ALL SELECT 'TESS', 'pl_trandep', {_NUM.format(c="pl_trandep")} FROM toi_catalog
+),
+s AS (SELECT mission, source_column, count(v) AS n_values, max(v) AS max_value, median(v) AS median_value
+      FROM v WHERE isfinite(v) OR v IS NULL GROUP BY ALL),
+u AS (SELECT *, CASE WHEN max_value IS NULL THEN NULL
+                     WHEN max_value <= 1 AND median_value <= 0.2 THEN 'fraction'
+                     WHEN max_value <= 100 AND median_value <= 10 THEN 'percent' ELSE 'ppm' END AS unit FROM s)
+SELECT *, CASE unit WHEN 'fraction' THEN 1000000.0 WHEN 'percent' THEN 10000.0 WHEN 'ppm' THEN 1.0 END AS factor FROM u
+"""
+
+_TOKEN = "upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+
+DISPOSITION_LABEL_MAP_SQL = f"""
+WITH t AS (
+  SELECT 'KEPLER' AS mission, koi_disposition AS raw, {_TOKEN.format(c="koi_disposition")} AS token FROM koi_catalog
+  UNION ALL SELECT 'K2', disposition, {_TOKEN.format(c="disposition")} FROM k2_catalog
+  UNION ALL SELECT 'TESS', tfopwg_disp, {_TOKEN.format(c="tfopwg_disp")} FROM toi_catalog
+)
+SELECT mission, token,
+  CASE
+    WHEN mission = 'KEPLER' AND token IN ('CONFIRMED', 'CANDIDATE', 'KOI', 'PC') THEN 1
+    WHEN mission = 'KEPLER' AND token IN ('FALSE POSITIVE', 'FP', 'REFUTED') THEN 0
+    WHEN mission = 'K2' AND token IN ('CONFIRMED', 'CANDIDATE', 'PC', 'KP', 'KNOWN PLANET') THEN 1
+    WHEN mission = 'K2' AND token IN ('FALSE POSITIVE', 'FP', 'REFUTED', 'FA', 'FALSE ALARM') THEN 0
+    WHEN mission = 'TESS' AND token IN ('CP', 'KP', 'PC', 'CONFIRMED', 'CANDIDATE', 'KNOWN PLANET') THEN 1
+    WHEN mission = 'TESS' AND token IN ('FP', 'FA', 'FALSE POSITIVE', 'FALSE ALARM', 'REFUTED') THEN 0
+  END AS label,
+  count(*) AS rows, count(DISTINCT coalesce(raw, chr(0) || 'null')) AS raw_variants
+FROM t GROUP BY mission, token
+"""

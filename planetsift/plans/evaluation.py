@@ -185,3 +185,97 @@ def confidence_band_counts(spark: SparkSession, data_dir: str, threshold: float
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("confidence_score") < threshold).alias("uncertain_rows"),
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+# Labelled rows as the jobs read them: label text that is a number 0 or 1.
+LABELLED_SCORES_SQL = """
+WITH labels AS (
+  SELECT row_id, mission, CAST(TRY_CAST(trim(label) AS DOUBLE) AS INTEGER) AS label
+  FROM training_set WHERE TRY_CAST(trim(label) AS DOUBLE) IN (0, 1)
+)
+SELECT s.*, l.label, l.mission FROM fold_scores s JOIN labels l USING (row_id)
+"""
+
+CONFUSION_METRICS_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL}),
+c AS (
+  SELECT model_name,
+    count(*) FILTER (WHERE label = 0 AND oof_pred = 0) AS tn,
+    count(*) FILTER (WHERE label = 0 AND oof_pred = 1) AS fp,
+    count(*) FILTER (WHERE label = 1 AND oof_pred = 0) AS fn,
+    count(*) FILTER (WHERE label = 1 AND oof_pred = 1) AS tp
+  FROM s GROUP BY model_name
+),
+r AS (
+  SELECT *, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+            CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall
+  FROM c
+)
+SELECT model_name, tp + fn AS support_pos, tn + fp AS support_neg, tn, fp, fn, tp,
+  (tp + tn) / (tp + tn + fp + fn) AS accuracy, precision, recall,
+  CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM r
+"""
+
+# Brute-force pair counting: every (positive, negative) pair of one model.
+ROC_AUC_BY_MODEL_SQL = f"""
+WITH s AS (SELECT * FROM ({LABELLED_SCORES_SQL}) WHERE oof_score IS NOT NULL),
+n AS (SELECT model_name, count(*) AS n_scored, count(*) FILTER (WHERE label = 1) AS n_pos,
+             count(*) FILTER (WHERE label = 0) AS n_neg FROM s GROUP BY model_name),
+d AS (SELECT model_name, oof_score, count(*) FILTER (WHERE label = 1) AS pos,
+             count(*) FILTER (WHERE label = 0) AS neg FROM s GROUP BY model_name, oof_score),
+w AS (
+  SELECT p.model_name, sum(p.pos * q.neg * CASE WHEN p.oof_score > q.oof_score THEN 1.0
+                                               WHEN p.oof_score = q.oof_score THEN 0.5 ELSE 0 END) AS wins
+  FROM d p JOIN d q ON p.model_name = q.model_name GROUP BY p.model_name
+)
+SELECT n.model_name, n_scored, n_pos, n_neg,
+  CASE WHEN n_pos > 0 AND n_neg > 0 THEN wins / (n_pos * n_neg) END AS roc_auc
+FROM n JOIN w USING (model_name)
+"""
+
+CALIBRATION_BINS_SQL = f"""
+SELECT model_name, CAST(least(floor(10 * oof_score), 9) AS INTEGER) AS bin, count(*) AS rows,
+  avg(oof_score) AS mean_score, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
+FROM ({LABELLED_SCORES_SQL}) WHERE oof_score IS NOT NULL GROUP BY ALL
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH s AS (SELECT * FROM ({LABELLED_SCORES_SQL}) WHERE oof_score IS NOT NULL),
+t AS (SELECT CAST(round(0.05 * i, 2) AS DOUBLE) AS threshold FROM range(1, 20) r(i)),
+c AS (
+  SELECT model_name, threshold,
+    count(*) FILTER (WHERE label = 1 AND oof_score >= threshold) AS tp,
+    count(*) FILTER (WHERE label = 0 AND oof_score >= threshold) AS fp,
+    count(*) FILTER (WHERE label = 1 AND oof_score < threshold) AS fn,
+    count(*) FILTER (WHERE label = 0 AND oof_score < threshold) AS tn
+  FROM s, t GROUP BY model_name, threshold
+),
+r AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+                CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall FROM c)
+SELECT model_name, threshold, tp, fp, fn, tn, precision, recall,
+  CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM r
+"""
+
+MODEL_AGREEMENT_SQL = """
+SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS common_rows,
+  count(*) FILTER (WHERE a.oof_pred = b.oof_pred) AS agree_rows,
+  count(*) FILTER (WHERE a.oof_pred = b.oof_pred) / count(*) AS agreement
+FROM fold_scores a JOIN fold_scores b ON a.row_id = b.row_id AND a.model_name < b.model_name
+GROUP BY ALL
+"""
+
+CONFIDENCE_BAND_COUNTS_SQL = """
+WITH r AS (
+  SELECT model_name, CASE WHEN oof_pred = 1 THEN 'Confirmed' ELSE 'False Positive' END AS classification,
+    100 * greatest(oof_score, 1 - oof_score) AS confidence_score
+  FROM fold_scores WHERE oof_score IS NOT NULL
+)
+SELECT model_name, classification,
+  CASE WHEN confidence_score > 80 THEN 'high' WHEN confidence_score > 60 THEN 'moderate' ELSE 'lower' END AS band,
+  count(*) AS rows, count(*) FILTER (WHERE confidence_score < 70) AS uncertain_rows
+FROM r GROUP BY ALL
+"""

@@ -192,3 +192,27 @@ def approx_distinct_candidates_daily(spark: SparkSession, data_dir: str) -> Data
         F.count_distinct("request_id").alias("requests"),
         F.approx_count_distinct("candidate_ref", 0.01).cast("double").alias("approx_candidates"),
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+UNIQUE_REQUESTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn FROM scoring_requests
+) WHERE rn = 1
+"""
+
+LATE_REQUEST_REPORT_SQL = f"""
+SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day, count(*) AS requests,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(submitted_at) > 3600e6) AS late_requests,
+  max((epoch_us(received_at) - epoch_us(submitted_at)) / 1e6) AS max_delay_seconds
+FROM ({UNIQUE_REQUESTS_SQL}) GROUP BY ALL
+"""
+
+HOT_CANDIDATE_REQUESTS_SQL = f"""
+SELECT candidate_ref, count(*) AS requests, count(DISTINCT model_name) AS models,
+  min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, candidate_ref) AS INTEGER) AS rank
+FROM ({UNIQUE_REQUESTS_SQL}) WHERE candidate_ref IS NOT NULL
+GROUP BY candidate_ref ORDER BY rank LIMIT 20
+"""

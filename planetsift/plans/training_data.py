@@ -52,3 +52,37 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature", F.col("non_null").cast("long"),
         F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"),
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+FEATURE_LIST_SQL = "('" + "', '".join(FEATURES) + "')"
+
+LOAD_TRAINING_ROWS_SQL = (
+    "SELECT row_id, mission, CAST(TRY_CAST(trim(label) AS DOUBLE) AS INTEGER) AS label, "
+    + ", ".join(f"CASE WHEN isfinite({f}) THEN {f} END AS {f}" for f in FEATURES)
+    + " FROM training_set WHERE TRY_CAST(trim(label) AS DOUBLE) IN (0, 1)"
+)
+
+FEATURE_MEDIANS_SQL = f"""
+WITH t AS ({LOAD_TRAINING_ROWS_SQL}),
+long AS (UNPIVOT t ON {", ".join(FEATURES)} INTO NAME feature VALUE v),
+f AS (SELECT * FROM (VALUES {", ".join(f"('{f}', {i + 1})" for i, f in enumerate(FEATURES))}) x(feature, position)),
+m AS (SELECT feature, count(v) AS non_null, median(v) AS median FROM long GROUP BY feature)
+SELECT f.feature, f.position, coalesce(m.non_null, 0) AS non_null, coalesce(m.non_null, 0) = 0 AS dropped,
+  m.median FROM f LEFT JOIN m USING (feature)
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH t AS ({LOAD_TRAINING_ROWS_SQL}),
+c AS (SELECT label, count(*) AS rows FROM t GROUP BY label),
+n AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM t)
+SELECT 'balanced' AS mode, label, rows, n / (2.0 * rows) AS weight FROM c, n
+UNION ALL
+SELECT 'pos_ratio', label, rows, CASE WHEN label = 1 THEN neg / (pos + 1e-9) ELSE 1.0 END FROM c, n
+"""
+
+TRAINING_DUPLICATE_ROWS_SQL = f"""
+SELECT min(row_id) AS first_row_id, count(*) AS copies, list_sort(list(row_id)) AS row_ids
+FROM training_set GROUP BY mission, {", ".join(FEATURES)}, label HAVING count(*) >= 2
+"""
