@@ -17,7 +17,7 @@ from planetsift.operators import profile as P
 from planetsift.operators.metrics import binary_auc_summary
 from planetsift.session import run_dir
 from planetsift.sources.tables import read_table
-from planetsift.spec import CATALOG_TABLES, FEATURES, K2, KEPLER, PRESETS, TESS, UNIFIED_COLUMNS, CatalogSpec
+from planetsift.spec import CATALOG_TABLES, FEATURES, K2, KEPLER, PRESETS, TESS, CatalogSpec
 
 
 def load_catalogs(spark: SparkSession, data_dir: str, specs=PRESETS) -> dict[CatalogSpec, DataFrame]:

@@ -24,9 +24,15 @@ def raw_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_requests", keep_order=True)
 
 
-def unique_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per request_id, from its earliest-received copy."""
-    return Q.first_received(raw_requests(spark, data_dir), [ORDER_FILE, ORDER_ROW])
+def unique_requests(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per request_id, from its earliest-received copy; ``columns``
+    limits what is carried through the dedup (the feature map is the widest
+    column and analytics rarely need it)."""
+    raw = raw_requests(spark, data_dir)
+    if columns is not None:
+        keep = ["request_id", "received_at", *[c for c in columns if c not in ("request_id", "received_at")]]
+        raw = raw.select(*keep, ORDER_FILE, ORDER_ROW)
+    return Q.first_received(raw, [ORDER_FILE, ORDER_ROW])
 
 
 def aligned_requests(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
@@ -48,7 +54,7 @@ def request_feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame
     return Q.feature_missingness(aligned_requests(spark, data_dir))
 
 
-def _features(df: DataFrame | None = None) -> dict[str, Column]:
+def _features() -> dict[str, Column]:
     return {f: F.col(f) for f in FEATURES}
 
 
@@ -154,7 +160,9 @@ def rules_vs_catalog_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_candidate_requests(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The candidates scored most often, with first and last submission."""
-    reqs = unique_requests(spark, data_dir).where(F.col("candidate_ref").isNotNull())
+    reqs = unique_requests(spark, data_dir, ("candidate_ref", "model_name", "submitted_at")).where(
+        F.col("candidate_ref").isNotNull()
+    )
     counts = reqs.groupBy("candidate_ref").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("model_name").alias("models"),
@@ -171,7 +179,7 @@ def hot_candidate_requests(spark: SparkSession, data_dir: str, top: int = 20) ->
 
 def late_request_report(spark: SparkSession, data_dir: str, late_after_seconds: float = 3600.0) -> DataFrame:
     """Per submission day: requests, late arrivals and the longest delay."""
-    reqs = unique_requests(spark, data_dir)
+    reqs = unique_requests(spark, data_dir, ("submitted_at",))
     delay = F.unix_micros("received_at") - F.unix_micros("submitted_at")
     return (
         reqs.select(utc_day(F.col("submitted_at")).alias("day"), (delay / 1e6).alias("delay"))
