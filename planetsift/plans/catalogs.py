@@ -251,7 +251,7 @@ def catalog_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ expected-result SQL (DuckDB)
 
 # Text that is a decimal number after trimming surrounding white space.
 _NUM = "CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"

@@ -187,7 +187,7 @@ def confidence_band_counts(spark: SparkSession, data_dir: str, threshold: float
     )
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ expected-result SQL (DuckDB)
 
 # Labelled rows as the jobs read them: label text that is a number 0 or 1.
 LABELLED_SCORES_SQL = """

@@ -202,7 +202,7 @@ def approx_distinct_candidates_daily(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ expected-result SQL (DuckDB)
 
 UNIQUE_REQUESTS_SQL = """
 SELECT * EXCLUDE (rn) FROM (

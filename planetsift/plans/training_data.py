@@ -54,7 +54,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ expected-result SQL (DuckDB)
 
 FEATURE_LIST_SQL = "('" + "', '".join(FEATURES) + "')"
 

@@ -1,4 +1,4 @@
-"""Spark jobs against DuckDB reference SQL over the same tables."""
+"""Spark jobs against DuckDB expected-result SQL over the same tables."""
 
 import pytest
 
@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, folder):
+def test_matches_expected_sql(spark, data_root, job, sql, folder):
     data_dir = f"{data_root}/{folder}"
     same_rows(job(spark, data_dir), sql, data_dir)
