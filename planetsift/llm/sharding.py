@@ -94,19 +94,22 @@ def place(records: DataFrame, table: DataFrame, order: list[str]) -> DataFrame:
     return placed.withColumn("slot", F.col("first_row") + F.col("_within")).drop("_within", "first_row")
 
 
-def _records(docs: DataFrame) -> DataFrame:
+def _records(docs: DataFrame, keep: list[str]) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
-        "doc_id",
+        *keep,
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
     ).withColumn("virtual_slot", virtual_slot(F.col("doc_id"), F.col("text_crc32")))
 
 
-def shard_documents(spark: SparkSession, docs: DataFrame, n_shards: int, map_path: str | None = None) -> DataFrame:
-    """Every document with its size, checksum, virtual slot, shard and place.
+def shard_documents(
+    spark: SparkSession, docs: DataFrame, n_shards: int, map_path: str | None = None, keep: list[str] | None = None
+) -> DataFrame:
+    """Every document (``doc_id``, or the columns in ``keep``, which has it) with
+    its size, checksum, virtual slot, shard and place.
     With ``map_path`` the stored map is edited and a new version is added."""
-    records = _records(docs)
+    records = _records(docs, keep or ["doc_id"])
     sizes = slot_sizes(records)
     previous, version = None, 1
     if map_path and _exists(spark, map_path):
