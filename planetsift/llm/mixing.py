@@ -28,7 +28,7 @@ from planetsift.llm.storage import written
 BLOCK_WORDS = 64
 MOST_REPEATS = 3
 BUCKET_BITS = 10
-SLOTS_PER_ROW = 1 << 16
+SLOTS_PER_ROW = 1 << 14
 
 
 def word_count(text: str = "text"):
@@ -74,7 +74,9 @@ def draw_slots(targets: DataFrame, n_shards: int, seed: int) -> DataFrame:
         "n_slots",
         F.explode(F.expr(f"sequence(0L, (n_slots - 1) div {SLOTS_PER_ROW})")).alias("chunk"),
     )
-    rows = rows.repartition("source", "chunk").select(
+    # A number of partitions keeps adaptive execution from joining these few rows in one task.
+    n = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(n, "source", "chunk").select(
         "source",
         "n_blocks",
         F.explode(
@@ -148,7 +150,9 @@ def taken_words(docs: DataFrame) -> DataFrame:
     """(order, doc_id, size, source_size, target, taken) for every row of ``docs``."""
     sizes = measured(docs)
     targets, plan, held = mix(sizes)
-    times = plan.groupBy("source", "block").agg(F.count("*").alias("times"))
+    # Written, since Spark can't foresee how many slots come from a few rows and
+    # would broadcast them all.
+    times = written(plan.groupBy("source", "block").agg(F.count("*").alias("times")), "block-times")
     times = times.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "times")
     met = held.join(times, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
     sums = met.groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
