@@ -118,8 +118,13 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def order_rules(docs: DataFrame, rules=RULES, text: str = "text", sample_rows: int = 1000) -> list[Rule]:
-    """Rules by rejections per unit of work, estimated on ``sample_rows`` rows."""
-    sample = with_statistics(docs.select(text).limit(sample_rows), text).where(f"NOT ({BASE_RULE.rejects})")
+    """Rules by rejections per unit of work, estimated on ``sample_rows`` rows.
+
+    They are taken from as few input files as hold them; ``limit`` would shuffle
+    that many rows of every file."""
+    rows = docs.select(text).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, docs.select(text).schema)
+    sample = with_statistics(sample, text).where(f"NOT ({BASE_RULE.rejects})")
     found = sample.agg(
         *[F.expr(f"avg(CAST({r.rejects} AS INT))").alias(f"rejected_{i}") for i, r in enumerate(rules)],
         *[F.expr(f"avg({r.work})").alias(f"work_{i}") for i, r in enumerate(rules)],
