@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from planetsift.llm.links import components
 from planetsift.llm.shingles import scrambled, shingle_sets
-from planetsift.llm.storage import written
+from planetsift.llm.storage import hinted, written
 
 SKETCH_BITS = 20
 BLOCK_BITS = 14
@@ -166,7 +166,7 @@ def _compare(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, k: int, per
             found = [_binary(s) for s in shingle_sets(batch.column(1), k)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["key", "shingles"])
 
-    texts = docs.join(chosen, F.col("row") == F.col("_row")).select("key", "text")
+    texts = docs.join(hinted(chosen), F.col("row") == F.col("_row")).select("key", "text")
     held = written(texts.mapInArrow(sets, "key long, shingles binary"), "compared-sets")
     both = pairs.join(held.withColumnRenamed("key", "a"), "a").withColumnRenamed("shingles", "x")
     both = both.join(held.withColumnRenamed("key", "b"), "b").select("a", "b", "x", F.col("shingles").alias("y"))
