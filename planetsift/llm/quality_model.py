@@ -63,7 +63,8 @@ def statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, one column per feature) of every document."""
 
     def read(batches):
-        for batch in batches:
+        # Slices bound the memory that the running sums take.
+        for batch in (b.slice(at, 250) for b in batches for at in range(0, b.num_rows, 250)):
             table = _features(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c) for c in table.T]], ["doc_id", *FEATURES])
 

@@ -49,7 +49,7 @@ def assign_slots(sizes: list, n_shards: int, previous: dict[int, int] | None = N
     for s, k in shard_of.items():
         load[k] += size[s]
     fair = sum(size.values()) / n_shards
-    for s in sorted(shard_of, key=lambda s: (size[s], s)):
+    for s in sorted(shard_of, key=lambda s: (-size[s], s)):
         if load[shard_of[s]] - size[s] >= fair:
             load[shard_of.pop(s)] -= size[s]
     heap = [(b, k) for k, b in enumerate(load)]
