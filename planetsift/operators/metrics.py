@@ -63,10 +63,17 @@ def score_table(df: DataFrame, by: Sequence[str], label: str, score: str) -> Dat
     )
     totals = distinct.groupBy(*by).agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"))
     cum = running_totals(distinct, by, ["_desc"], ["_pos", "_neg"])
-    joined = cum.join(totals, by) if by else cum.crossJoin(totals)
+    # One row per group: without the broadcast all rows would be shuffled on the group.
+    joined = cum.join(F.broadcast(totals), by) if by else cum.crossJoin(totals)
     return joined.withColumnRenamed("cum__pos", "tp").withColumnRenamed("cum__neg", "fp")
 
 
+def pair_count() -> Column:
+    """Pairs of a positive and a negative row; as a double, since whole numbers
+    overflow beyond some billions of each."""
+    return F.col("n_pos").cast("double") * F.col("n_neg")
+
+
 def _precision(tp: Column, fp: Column) -> Column:
     # The curve's anchor: before any threshold, precision is 1.
     return F.when(tp + fp == 0, F.lit(1.0)).otherwise(tp / (tp + fp))
@@ -106,7 +113,7 @@ def binary_auc_summary(df: DataFrame, by: Sequence[str], label: str, score: str)
         (F.col("n_pos") + F.col("n_neg")).cast("long").alias("n_scored"),
         F.col("n_pos").cast("long").alias("n_pos"),
         F.col("n_neg").cast("long").alias("n_neg"),
-        F.when(defined, F.col("_roc") / (F.col("n_pos") * F.col("n_neg"))).alias("roc_auc"),
+        F.when(defined, F.col("_roc") / pair_count()).alias("roc_auc"),
         F.when(defined, F.col("_pr")).alias("pr_auc"),
     )
 
@@ -160,7 +167,7 @@ def binned_roc_auc(df: DataFrame, by: Sequence[str], label: str, score: str, bin
     return agg.select(
         *by,
         (F.col("n_pos") + F.col("n_neg")).cast("long").alias("n_scored"),
-        F.when(defined, F.col("_roc") / (F.col("n_pos") * F.col("n_neg"))).alias("approx_roc_auc"),
+        F.when(defined, F.col("_roc") / pair_count()).alias("approx_roc_auc"),
     )
 
 

@@ -97,7 +97,7 @@ def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0
     )
     r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
     scored = moments.where((F.col("n_rows") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)).select(
-        "pair", F.abs(r).alias("abs_r"), F.col("n_rows").cast("long").alias("n_rows")
+        "pair", F.least(F.abs(r), F.lit(1.0)).alias("abs_r"), F.col("n_rows").cast("long").alias("n_rows")
     )
     kept = scored.where(F.col("abs_r").isNotNull() & ~F.isnan("abs_r") & (F.col("abs_r") >= threshold))
     # The pair list is fixed by the column list (n * (n - 1) / 2 rows).

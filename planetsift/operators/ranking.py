@@ -26,7 +26,9 @@ DEFAULT_BUCKETS = 256
 
 
 def _join_on(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    return left.join(right, list(by)) if by else left.crossJoin(right)
+    """``right`` has one row per group; broadcast, so no row of ``left`` is shuffled
+    on a key with few values."""
+    return left.join(F.broadcast(right), list(by)) if by else left.crossJoin(right)
 
 
 def bucketize(df: DataFrame, by: Sequence[str], key: str, buckets: int = DEFAULT_BUCKETS,

@@ -84,9 +84,10 @@ def unify_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     H.check_leakage(unified.columns)
     unified.write.mode("errorifexists").parquet(f"{out_dir}/unified.parquet")
     written = spark.read.parquet(f"{out_dir}/unified.parquet")
-    written.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(
-        f"{out_dir}/unified.csv"
-    )
+    # Spark's defaults trim texts and escape quotes with a backslash.
+    written.write.mode("errorifexists").options(
+        header=True, encoding="UTF-8", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(f"{out_dir}/unified.csv")
     audit = P.column_audit(catalogs)
     audit.where(F.col("role") == "dropped").write.mode("errorifexists").partitionBy("mission").option(
         "header", True

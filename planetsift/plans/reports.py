@@ -47,7 +47,7 @@ def unified_profile_report(spark: SparkSession, data_dir: str, out_dir: str | No
         .unionByName(_section(by_class, "2 rows by class", F.format_string("label %d: %d", "label", "rows"), ["rank"]))
         .unionByName(pair_count)
         .unionByName(_section(
-            pairs.where(F.col("rank") <= 30), "3 correlated pairs",
+            pairs, "3 correlated pairs",
             F.format_string("%s ~ %s: |r| = %.3f over %d rows", "column_a", "column_b", F.round("abs_r", 3), "n_rows"),
             ["rank"],
         ))

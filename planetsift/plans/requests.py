@@ -44,9 +44,15 @@ def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_requests(spark, data_dir)
 
 
-def request_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests that cannot be scored, with the reason."""
-    return Q.validation_errors(aligned_requests(spark, data_dir))
+def request_validation_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Requests that cannot be scored, with the reason.  They are written apart
+    from the scorable ones, and the quarantined table is returned."""
+    out_dir = out_dir or run_dir(spark, "request_validation_errors")
+    aligned = aligned_requests(spark, data_dir)
+    Q.validation_errors(aligned).write.parquet(f"{out_dir}/quarantine.parquet")
+    scorable = aligned.where(Q.error_reason(F.col("model"), Q.bad_features()).isNull())
+    scorable.write.parquet(f"{out_dir}/scorable.parquet")
+    return spark.read.parquet(f"{out_dir}/quarantine.parquet")
 
 
 def request_feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ because a machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -57,16 +57,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/planetsift-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def to_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local helpers can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def makedirs_local(path: str) -> str:
-    local = to_local_path(path)
-    os.makedirs(local, exist_ok=True)
-    return local
+def stream_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a stream job over ``source``: the same on each call, so that a
+    job that was stopped goes on from its checkpoint."""
+    name = hashlib.sha256(source.encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/planetsift-streams/{job}-{name}"
