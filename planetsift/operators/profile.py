@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,11 +66,11 @@ def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0
     """Pairs of columns whose absolute Pearson r, over rows where both are
     present, is at least ``threshold``.
 
-    Each row contributes one (pair, x, y) entry per pair with both values
-    present; partial aggregation folds those into per-pair co-moments on the
-    executor, so only one small row per pair and partition is shuffled.  A
-    constant side or fewer than two rows leaves r undefined instead of
-    failing.
+    Each Arrow batch gives the sums of all pairs as products of two small
+    matrices, so only one row per pair and task is shuffled.  Values are taken
+    relative to the column's smallest, which keeps large offsets such as dates from
+    swallowing the digits.  A constant side or fewer than two rows leaves r
+    undefined instead of failing; NaN and infinite values count as missing.
     """
     pairs = list(combinations(columns, 2))
     if not pairs:
@@ -78,18 +80,32 @@ def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0
 
     def clean(c: str) -> Column:
         x = F.col(c).cast("double")
-        return F.when(~F.isnan(x), x)
+        return F.when(F.abs(x) < float("inf"), x)
+
+    values = df.select(*[clean(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    least = values.agg(*[F.min(c) for c in values.columns]).first()
+    origin = np.array([x or 0.0 for x in least])
+    first, second = (np.array(side) for side in zip(*combinations(range(len(columns)), 2)))
+
+    def sums(batches):
+        total = np.zeros((6, len(pairs)))
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], 1) - origin
+            there = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x)
+            n, one, two, both = there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x
+            total += np.stack([m[i, j] for m, i, j in (
+                (n, first, second), (one, first, second), (one, second, first),
+                (two, first, second), (two, second, first), (both, first, second),
+            )])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(len(pairs), dtype=np.int32)), *map(pa.array, total)], ["pair", "n", "x", "y", "xx", "yy", "xy"]
+        )
 
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("pair"), clean(a).alias("x"), clean(b).alias("y"))
-        for i, (a, b) in enumerate(pairs)
-    ])
-    long = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = long.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
+    added = values.mapInArrow(sums, "pair int, n double, x double, y double, xx double, yy double, xy double")
+    added = added.groupBy("pair").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
+    moments = added.where("n >= 2").selectExpr(
+        "pair", "n AS n_rows", "xy - x * y / n AS sxy", "xx - x * x / n AS sxx", "yy - y * y / n AS syy"
     )
     names = df.sparkSession.createDataFrame(
         [(i, a, b, columns.index(a), columns.index(b)) for i, (a, b) in enumerate(pairs)],
@@ -102,7 +118,8 @@ def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0
     kept = scored.where(F.col("abs_r").isNotNull() & ~F.isnan("abs_r") & (F.col("abs_r") >= threshold))
     # The pair list is fixed by the column list (n * (n - 1) / 2 rows).
     kept = kept.join(F.broadcast(names), "pair")
-    w = Window.orderBy(F.col("abs_r").desc(), F.col("pos_a"), F.col("pos_b"))
+    # Rounded, so that equal correlations tie whatever order their sums were added in.
+    w = Window.orderBy(F.round("abs_r", 12).desc(), F.col("pos_a"), F.col("pos_b"))
     return kept.withColumn("rank", F.row_number().over(w)).select(
         "column_a", "column_b", "abs_r", "n_rows", "rank"
     )
