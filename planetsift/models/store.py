@@ -1,22 +1,10 @@
-"""Small artifacts (JSON documents) kept next to saved Spark models.
-
-They are written and read through Spark so that the same code works on any
-file system the cluster uses for its shared folder.
-"""
+"""What the model store holds."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    return "\n".join(r["value"] for r in spark.read.text(path).collect())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
