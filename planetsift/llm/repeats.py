@@ -11,7 +11,8 @@ the parts of texts that can repeat:
    Equal snippets become one, with the smallest document id.
 3. Snippets with equal anchors meet in a task.  Shards of them get their
    transforms, which are merged; intervals whose common prefix has ``LENGTH`` bytes
-   are repeats, and the smallest id in an interval goes back to its snippets.
+   are repeats, and the smallest id in an interval goes back to its snippets.  A
+   snippet that shares its anchor with no other needs no transform.
 
 Matches never cross documents.  A null text is empty; documents with equal ids don't
 remove each other's bytes; a null id counts as the largest; an empty table gives an
@@ -134,7 +135,7 @@ def _earliest(snippets: DataFrame) -> DataFrame:
     distinct = snippets.groupBy("anchor", "snippet").agg(F.min("id").alias("id"))
 
     def read(batches):
-        held, ids, size = [], [], 0
+        held, ids, begin, previous = [], [], 0, None
 
         def found():
             table = repeated_intervals(held, np.array(ids, np.int64))
@@ -149,19 +150,24 @@ def _earliest(snippets: DataFrame) -> DataFrame:
                 ["name", "first", "last", "earliest"],
             )
 
-        previous = None
         for batch in batches:
+            alone = []
             for anchor, snippet, own in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != previous and size >= 16 * SHARD_ROWS:
-                    yield found()
-                    held, ids, size = [], [], 0
-                previous = anchor
+                if anchor != previous:
+                    if len(held) - begin == 1:
+                        # The only snippet with its anchor is one interval, whole.
+                        alone.append({"name": held.pop(), "first": 0, "earliest": ids.pop()})
+                    begin, previous = len(held), anchor
+                    if begin >= 16 * SHARD_ROWS:
+                        yield found()
+                        held, ids, begin = [], [], 0
                 held.append(snippet)
                 ids.append(own)
-                size += 1
+            yield pa.RecordBatch.from_pylist([r | {"last": len(r["name"]) - LENGTH} for r in alone], schema)
         if held:
             yield found()
 
+    schema = pa.schema([("name", pa.binary()), ("first", pa.int32()), ("last", pa.int32()), ("earliest", pa.int64())])
     return (
         distinct.repartition("anchor")
         .sortWithinPartitions("anchor")
