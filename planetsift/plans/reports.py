@@ -14,6 +14,38 @@ from planetsift.operators import harmonize as H
 from planetsift.operators import profile as P
 from planetsift.plans import catalogs as C
 from planetsift.session import run_dir
+from planetsift.spec import UNIFIED_COLUMNS
+
+# What each unified column means and why it is kept.
+FEATURE_REASONS = {
+    "mission": "Which telescope's catalog the row comes from; noise and depth units differ between them.",
+    "object_id": "Names the object, so that repeated rows can be found; never a model input.",
+    "source_id_raw": "The identifier as the catalog spells it, to trace a row back.",
+    "label": "1 for planets and candidates, 0 for false positives: what models learn.",
+    "period_d": "Days between transits; very short ones are often binary stars.",
+    "dur_h": "Hours a transit lasts, which must fit the period and the size of the star.",
+    "depth_ppm": "Share of starlight lost; deep dips point to a star rather than a planet.",
+    "impact": "How far from the star's centre the object crosses; grazing eclipses look like planets.",
+    "ror": "Radius of the object relative to its star, which the depth should confirm.",
+    "prad_re": "Radius in Earth radii; beyond about two Jupiters no planet is known.",
+    "a_au": "Distance from the star, tied to the period by Kepler's third law.",
+    "a_over_rstar": "Distance in stellar radii, which sets how long a transit can last.",
+    "insol_earth": "Light received relative to Earth, from the star and the distance.",
+    "teq_k": "Expected temperature of the object; extreme values hint at wrong parameters.",
+    "teff_k": "Temperature of the star, to judge depth and radius by.",
+    "logg_cgs": "Surface gravity of the star; low values mark giants, around which dips mislead.",
+    "radius_rsun": "Radius of the star, which turns a depth into a size.",
+    "mass_msun": "Mass of the star, which turns a period into a distance.",
+    "feh_dex": "Metal content of the star; giant planets favour rich ones.",
+    "mes": "Strength of the detection over all transits together.",
+    "snr": "Depth of the transit relative to noise; weak signals are often chance.",
+    "fpflag_nt": "Marks light curves that don't have the shape of a transit.",
+    "fpflag_ss": "Marks a second eclipse, as binary stars show.",
+    "fpflag_co": "Marks light that moves off the target during transit: a neighbour's eclipse.",
+    "fpflag_ec": "Marks a period shared with another star, hence contamination.",
+    "epoch_bjd_raw": "Time of a transit as the catalog gives it.",
+    "epoch_bjd": "The same time on one scale for all missions.",
+}
 
 
 def _section(df: DataFrame, name: str, line, order) -> DataFrame:
@@ -64,8 +96,8 @@ def unified_profile_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def feature_rationale_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-catalog dropped-column lists with reasons, and a Markdown line per
-    unified target naming its source column, aliases and conversion."""
+    """Per-catalog dropped-column lists with reasons, why each unified column is kept,
+    and a Markdown line per target naming its source column, aliases and conversion."""
     out_dir = out_dir or run_dir(spark, "feature_rationale_report")
     catalogs = C.load_catalogs(spark, data_dir)
     units = H.depth_units(spark, catalogs)
@@ -87,4 +119,8 @@ def feature_rationale_report(spark: SparkSession, data_dir: str, out_dir: str |
             F.format_string("; %d rows filled, %d lost to coercion", "rows_filled", "rows_lost"),
         ).alias("line"),
     )
-    return _write(dropped.unionByName(rationale), f"{out_dir}/feature_rationale")
+    reasons = spark.createDataFrame(
+        [("features", i, f"- **{name}**: {FEATURE_REASONS[name]}") for i, name in enumerate(UNIFIED_COLUMNS, 1)],
+        "section string, position int, line string",
+    )
+    return _write(dropped.unionByName(rationale).unionByName(reasons), f"{out_dir}/feature_rationale")

@@ -61,3 +61,13 @@ def test_catalog_scores_and_doubtful_labels_keep_their_laws(spark, data_root, fo
     models = {(r["model_name"], r["bin"]): r["rows"] for r in calibration_bins(spark, data).collect()}
     assert {(r["score_source"], r["bin"]): r["rows"] for r in bins if r["score_source"] != "koi_score"} == models
     assert all(2 * r["against"] >= r["models"] for r in followup.doubtful_training_labels(spark, data).collect())
+
+
+def test_rationale_gives_a_reason_for_every_unified_column(spark, sf001, tmp_path):
+    from planetsift.plans.reports import feature_rationale_report
+    from planetsift.spec import UNIFIED_COLUMNS
+
+    lines = feature_rationale_report(spark, sf001, str(tmp_path)).where("section = 'features'").orderBy("position").collect()
+    assert [r["line"].split("**")[1] for r in lines] == list(UNIFIED_COLUMNS)
+    text = [row["value"] for row in spark.read.text(str(tmp_path / "feature_rationale.txt")).collect()]
+    assert {r["line"] for r in lines} <= set(text)
