@@ -13,6 +13,10 @@ the parts of texts that can repeat:
    transforms, which are merged; intervals whose common prefix has ``LENGTH`` bytes
    are repeats, and the smallest id in an interval goes back to its snippets.  A
    snippet that shares its anchor with no other needs no transform.
+4. Where a passage begins or ends, every document brings a snippet of its own to the
+   same anchor.  Such large groups are dealt over tasks: a transform reduces each
+   shard to its distinct strings, which meet by string in a second shuffle, and
+   strings with a smaller id elsewhere go back to the shards that hold them.
 
 Matches never cross documents.  A null text is empty; documents with equal ids don't
 remove each other's bytes; a null id counts as the largest; an empty table gives an
@@ -34,6 +38,8 @@ LENGTH = 50
 GRAM = 20
 REACH = LENGTH - GRAM
 SHARD_ROWS = 4096
+GROUP_ROWS = 2 * SHARD_ROWS
+RUNS = "name binary, first int, last int, earliest long"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,7 +70,8 @@ def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_anchors(docs: DataFrame) -> DataFrame:
-    """(doc, places): where documents have anchors that other documents have too."""
+    """(doc, places, crowded): where documents have anchors that other documents have
+    too, and those of the places whose anchors may have a large group."""
 
     def read(batches):
         for batch in batches:
@@ -85,53 +92,146 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
 
     posted = docs.select("doc", "id", "text").mapInArrow(read, "anchor long, doc long, id long, at int")
     same = Window.partitionBy("anchor")
-    shared = posted.select("doc", "at", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
-    return shared.where("low < high").groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    shared = posted.select(
+        "doc", "at", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"), F.count("*").over(same).alias("n")
+    )
+    return shared.where("low < high").groupBy("doc").agg(
+        F.array_sort(F.collect_set("at")).alias("places"), F.collect_set(F.when(F.col("n") > GROUP_ROWS, F.col("at"))).alias("crowded")
+    )
 
 
 def _snippets(docs: DataFrame) -> DataFrame:
-    """(id, doc, start, anchor, snippet) around every shared anchor."""
+    """(id, doc, start, anchor, snippet, crowded) around every shared anchor."""
     places = written(_shared_anchors(docs).withColumnRenamed("doc", "_doc"), "anchor-places")
-    near = docs.join(hinted(places), F.col("doc") == F.col("_doc")).select("doc", "id", "text", "places")
+    near = docs.join(hinted(places), F.col("doc") == F.col("_doc")).select("doc", "id", "text", "places", "crowded")
 
     def read(batches):
         for batch in batches:
-            columns = [[], [], [], [], []]
-            for doc, own, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+            columns = [[], [], [], [], [], []]
+            for doc, own, text, places, crowded in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text.encode("utf-8", "surrogatepass")
                 for at in places:
                     start = max(0, at - REACH)
-                    values = (own, doc, start, text[at : at + GRAM], text[start : at + LENGTH])
+                    values = (own, doc, start, text[at : at + GRAM], text[start : at + LENGTH], at in crowded)
                     for column, value in zip(columns, values):
                         column.append(value)
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "doc", "start", "anchor", "snippet"])
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.bool_()]
+            names = ["id", "doc", "start", "anchor", "snippet", "crowded"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    return written(near.mapInArrow(read, "id long, doc long, start int, anchor binary, snippet binary"), "snippets")
+    schema = "id long, doc long, start int, anchor binary, snippet binary, crowded boolean"
+    return written(near.mapInArrow(read, schema), "snippets")
 
 
-def repeated_intervals(snippets: list[bytes], ids: np.ndarray) -> np.ndarray:
-    """For each snippet and place, the smallest id of a snippet that has the string
-    of ``LENGTH`` bytes that begins there; the largest
-    number where the snippet is too short."""
+def _merged(snippets: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The snippets as padded rows, the order of their suffixes, whether each has
+    ``LENGTH`` bytes, and where the intervals of equal strings start."""
     width = (REACH + LENGTH + 2) & ~1
     rows = np.frombuffer(b"".join(s.ljust(width, b"\0") for s in snippets), np.uint8).reshape(-1, width)
     shards = [build(rows[i : i + SHARD_ROWS], LENGTH // 2) for i in range(0, len(rows), SHARD_ROWS)]
     order, fresh = merge(shards, LENGTH // 2)
-    owner = order // width
     sizes = np.array([len(s) for s in snippets])
-    none = np.iinfo(np.int64).max
-    whole = order % width + LENGTH <= sizes[owner]
-    starts = np.flatnonzero(fresh)
-    least = np.minimum.reduceat(np.where(whole, ids[owner], none), starts)
+    return rows, order, order % width + LENGTH <= sizes[order // width], np.flatnonzero(fresh)
+
+
+def repeated_intervals(snippets: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """For each snippet and place, the smallest id of a snippet that has the string
+    of ``LENGTH`` bytes that begins there; the largest
+    number where the snippet is too short."""
+    rows, order, whole, starts = _merged(snippets)
+    width, none = rows.shape[1], np.iinfo(np.int64).max
+    least = np.minimum.reduceat(np.where(whole, ids[order // width], none), starts)
     out = np.empty(len(order), np.int64)
     out[order] = np.where(whole, np.repeat(least, np.diff(np.append(starts, len(order)))), none)
     return out.reshape(-1, width)[:, : REACH + 1]
 
 
+def distinct_strings(snippets: list[bytes], ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct strings of ``LENGTH`` bytes in the snippets, each with the smallest
+    and the largest id of a snippet that has it."""
+    rows, order, whole, starts = _merged(snippets)
+    width, limits = rows.shape[1], np.iinfo(np.int64)
+    least = np.minimum.reduceat(np.where(whole, ids[order // width], limits.max), starts)
+    most = np.maximum.reduceat(np.where(whole, ids[order // width], limits.min), starts)
+    some = np.logical_or.reduceat(whole, starts)
+    row, column = np.divmod(order[starts[some]], width)
+    strings = rows[row[:, None], (column[:, None] + np.arange(LENGTH)) % width]
+    array = pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(strings), [None, pa.py_buffer(strings.tobytes())])
+    return array.cast(pa.binary()), least[some], most[some]
+
+
+def _dealt(snippets: DataFrame) -> DataFrame:
+    """(anchor, shard, snippet, id): the distinct snippets of large groups, dealt into
+    shards of about ``GROUP_ROWS``."""
+    crowded = written(snippets.where("crowded").groupBy("anchor", "snippet").agg(F.min("id").alias("id")), "crowded")
+    sizes = crowded.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_ROWS)
+    shards = written(sizes.select("anchor", F.ceil(F.col("n") / GROUP_ROWS).alias("shards")), "large-groups")
+    return crowded.join(hinted(shards), "anchor").select(
+        "anchor", F.pmod(F.xxhash64("snippet"), "shards").cast("int").alias("shard"), "snippet", "id"
+    )
+
+
+def _earliest_across(dealt: DataFrame) -> DataFrame:
+    """What ``_earliest`` gives, for groups dealt into shards."""
+
+    def reduced(batches):
+        held, ids, shard = [], [], None
+
+        def found():
+            strings, least, most = distinct_strings(held, np.array(ids, np.int64))
+            names = [pa.array([v] * len(strings), t) for v, t in zip(shard, (pa.binary(), pa.int32()))]
+            return pa.RecordBatch.from_arrays([*names, strings, pa.array(least), pa.array(most)], ["anchor", "shard", "string", "least", "most"])
+
+        for batch in batches:
+            for *key, snippet, own in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != shard:
+                    if held:
+                        yield found()
+                    held, ids, shard = [], [], key
+                held.append(snippet)
+                ids.append(own)
+        if held:
+            yield found()
+
+    def read(batches):
+        earlier, shard = {}, None
+        for batch in batches:
+            runs = []
+            for *key, snippet, own, is_string in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != shard:
+                    earlier, shard = {}, key
+                if is_string:
+                    earlier[snippet] = own
+                    continue
+                ids = [min(own, earlier.get(snippet[i : i + LENGTH], own)) for i in range(len(snippet) - LENGTH + 1)]
+                edges = [0, *(i for i in range(1, len(ids)) if ids[i] != ids[i - 1]), len(ids)]
+                runs += [(snippet, a, b - 1, ids[a]) for a, b in zip(edges, edges[1:])]
+            columns = zip(*runs) if runs else [[]] * 4
+            types = [pa.binary(), pa.int32(), pa.int32(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["name", "first", "last", "earliest"])
+
+    by_shard = dealt.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
+    strings = by_shard.mapInArrow(reduced, "anchor binary, shard int, string binary, least long, most long")
+    holder = F.struct("anchor", "shard", "most")
+    met = strings.groupBy("string").agg(F.min("least").alias("id"), F.collect_list(holder).alias("holders"))
+    back = met.select("string", "id", F.explode("holders").alias("in")).where("in.most > id")
+    back = back.select("in.anchor", "in.shard", F.col("string").alias("snippet"), "id", F.lit(True).alias("is_string"))
+    both = dealt.withColumn("is_string", F.lit(False)).unionByName(back).repartition("anchor", "shard")
+    return both.sortWithinPartitions("anchor", "shard", F.desc("is_string")).mapInArrow(read, RUNS)
+
+
 def _earliest(snippets: DataFrame) -> DataFrame:
     """(name, first, last, earliest): for each distinct snippet, runs of places and
     the smallest document id that has the strings there."""
+    dealt = written(_dealt(snippets), "dealt")
+    if dealt.isEmpty():
+        return _earliest_together(snippets)
+    large = hinted(written(dealt.select("anchor").distinct(), "large-anchors"))
+    return _earliest_together(snippets.join(large, "anchor", "left_anti")).unionByName(_earliest_across(dealt))
+
+
+def _earliest_together(snippets: DataFrame) -> DataFrame:
+    """What ``_earliest`` gives, for groups that fit into a task."""
     distinct = snippets.groupBy("anchor", "snippet").agg(F.min("id").alias("id"))
 
     def read(batches):
@@ -171,7 +271,7 @@ def _earliest(snippets: DataFrame) -> DataFrame:
     return (
         distinct.repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(read, "name binary, first int, last int, earliest long")
+        .mapInArrow(read, RUNS)
     )
 
 

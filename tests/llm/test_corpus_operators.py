@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from planetsift.llm import (
     chat_template,
@@ -140,6 +141,21 @@ def test_repeated_bytes(docs, texts):
         assert bytes(r.kept) == bytes(c for k, c in enumerate(b) if k not in gone)
 
 
+def test_repeated_bytes_of_a_passage_in_many_documents(spark, monkeypatch):
+    """Each document has its own text before and after the passage, so that all meet
+    at its first and last anchors; some share a part of that text too."""
+    monkeypatch.setattr(repeats, "GROUP_ROWS", 20)
+    r = random.Random(5)
+    passage = prose(r, 25)
+    heads, tails = [prose(r, 12) for _ in range(90)], [prose(r, 12) for _ in range(90)]
+    texts = [heads[i % 90][: 40 + i % 7] + heads[i * 7 % 90][-15:] + passage + tails[i * 11 % 90][:12] + tails[i % 80] for i in range(150)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    keyed = docs.select(F.col("doc_id").alias("doc"), F.col("doc_id").alias("id"), "text")
+    sizes = [n["count"] for n in repeats._dealt(repeats._snippets(keyed)).groupBy("anchor", "shard").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 50
+    test_repeated_bytes(docs, texts)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id string, text string")
