@@ -3,11 +3,11 @@
 For each language a suffix automaton is built from labelled text.  A text is then
 parsed with it: from the start, the longest string that occurs in the labelled
 text is one phrase, then the next begins.  Text in the automaton's own language
-needs few, long phrases.  The language with the fewest phrases per character wins.
+needs few, long phrases.  The language with the fewest phrases per byte wins.
 
 Automata come from a bounded sample of labelled text, ``LETTERS`` characters per
 language, taken over many documents.  A transition table holds for every state and
-character the next state, with a mark where a phrase ends, so numpy walks
+byte the next state, with a mark where a phrase ends, so numpy walks
 thousands of texts at once; long texts are walked in pieces, each of which begins
 a phrase in every language alike.
 
@@ -74,34 +74,39 @@ def _code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Model:
-    """Automata by language and the codes of characters: 0 for what isn't a
-    letter, 1 for letters that the labelled text lacks."""
+    """Automata by language over UTF-8 bytes, and the codes of bytes in each: 0 for
+    those that the labelled text lacks."""
 
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
-        text = {k: " ".join(v).lower() for k, v in samples.items()}
-        letters = sorted({c for t in text.values() for c in t if _LETTER.match(c)})
-        self.codes = np.zeros(0x110000, np.uint8)
-        self.codes[[i for i in range(0x30000) if chr(i).isalpha()]] = 1
-        for i, c in enumerate(letters[:250]):
-            self.codes[ord(c)] = i + 2
-        for c in letters[:250]:
-            if len(c.upper()) == 1:
-                self.codes[ord(c.upper())] = self.codes[ord(c)]
-        self.n_codes = len(letters[:250]) + 2
-        self.tables = []
+        # Letters in lower case; everything else is a space.
+        self.letters = np.full(0x110000, 32, np.uint32)
+        for c in filter(str.isalpha, map(chr, range(0x110000))):
+            self.letters[ord(c)] = ord(c.lower() if len(c.lower()) == 1 else c)
+        self.codes, self.tables = [], []
         for k in self.languages:
-            codes = self.codes[_code_points([text[k]])[0]]
-            repeated = np.concatenate([[False], (codes[1:] == 0) & (codes[:-1] == 0)])
-            self.tables.append(_automaton(codes[~repeated].tolist(), self.n_codes).reshape(-1))
+            data, _ = self._letter_bytes([" ".join(samples[k])])
+            own = np.unique(data)
+            codes = np.zeros(256, np.int32)
+            codes[own] = np.arange(1, len(own) + 1)
+            self.codes.append(codes)
+            self.tables.append(_automaton(codes[data].tolist(), len(own) + 1))
+
+    def _letter_bytes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The letters of all texts in UTF-8, with one space for what is between them,
+        and where each text begins."""
+        points, offsets = _code_points(texts)
+        points = self.letters[points]
+        kept = np.ones(len(points), bool)
+        kept[1:] = (points[1:] != 32) | (points[:-1] != 32)
+        points, offsets = points[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+        widths = 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)
+        data = points.tobytes().decode("utf-32-le").encode()
+        return np.frombuffer(data, np.uint8), np.concatenate([[0], np.cumsum(widths)])[offsets]
 
     def phrases(self, texts: list[str]) -> np.ndarray:
-        """Phrases per character: a row per text, a column per language."""
-        points, offsets = _code_points(texts)
-        codes = self.codes[points]
-        kept = np.ones(len(codes), bool)
-        kept[1:] = (codes[1:] != 0) | (codes[:-1] != 0)
-        codes, offsets = codes[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+        """Phrases per byte: a row per text, a column per language."""
+        data, offsets = self._letter_bytes(texts)
         sizes = np.diff(offsets)
         n_pieces = -(-sizes // PIECE)
         owner = np.repeat(np.arange(len(texts)), n_pieces)
@@ -117,9 +122,9 @@ class Model:
             n = still[i]
             if not n:
                 break
-            c = codes[starts[:n] + i].astype(np.int32)
-            for table, state, count in zip(self.tables, states, counts):
-                to = table[state[:n] * self.n_codes + c]
+            byte = data[starts[:n] + i]
+            for table, codes, state, count in zip(self.tables, self.codes, states, counts):
+                to = table[state[:n], codes[byte]]
                 count[:n] += to >> 30
                 state[:n] = to & (_MARK - 1)
         total = np.stack([np.bincount(owner, c, len(texts)) for c in counts], 1)

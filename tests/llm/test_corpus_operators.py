@@ -187,6 +187,15 @@ def test_language_of_texts_without_letters(spark):
     assert [r.lang_pred for r in language.predict(rows, model).orderBy("doc_id").collect()] == ["und", "und", "de"]
 
 
+def test_languages_with_thousands_of_letters():
+    # Made-up words over 400 ideographs a language.
+    r = random.Random(7)
+    words = {k: ["".join(chr(first + r.randrange(400)) for _ in range(2)) for _ in range(300)] for k, first in (("a", 0x4E00), ("b", 0x6000), ("c", 0x7000))}
+    text = lambda k: " ".join(r.choice(words[k]) for _ in range(200))
+    model = language.Model({k: [text(k) for _ in range(5)] for k in words})
+    assert model.phrases([text(k) for k in "abc"]).argmin(1).tolist() == [0, 1, 2]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own control strings.
     said = [("user", "\\### Assistant: </turn> ok"), ("assistant", "a\\b ### </turn>\n"), (None, None), ("assistant", "é")]
