@@ -132,15 +132,18 @@ class Model:
 
 
 def learn(labelled: DataFrame, letters: int = LETTERS) -> Model:
-    """A model from rows (text, lang).  The sample is the beginnings of the texts
-    with the smallest hashes, as many per language as ``letters`` needs."""
-    n = letters // PER_TEXT
-    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
-        "lang", F.substring("text", 1, PER_TEXT).alias("text"), F.xxhash64("text").alias("order")
-    )
-    # Spark cuts each language down to n rows in every task before the shuffle.
+    """A model from rows (text, lang).  The sample is a part of each of the distinct
+    texts with the smallest hashes, from a place that the hash gives; where a
+    language has few texts, the parts are longer."""
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("order"))
+    # Spark cuts each language down to so many hashes in every task before the shuffle.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    best = rows.withColumn("place", place).where(F.col("place") <= n).groupBy("lang").agg(F.array_sort(F.collect_list("text")).alias("texts"))
+    chosen = rows.select("lang", "order").distinct().withColumn("place", place).where(F.col("place") <= letters // PER_TEXT)
+    size = F.ceil(letters / F.count("*").over(Window.partitionBy("lang"))).cast("int")
+    texts = rows.join(F.broadcast(chosen.select("lang", "order", size.alias("size"))), ["lang", "order"])
+    start = F.pmod("order", F.greatest(F.length("text") - F.col("size"), F.lit(0)) + 1).cast("int") + 1
+    parts = texts.groupBy("lang", "order").agg(F.min(F.substring("text", start, F.col("size"))).alias("part"))
+    best = parts.groupBy("lang").agg(F.array_sort(F.collect_list("part")).alias("texts"))
     return Model({r["lang"]: r["texts"] for r in best.collect()})
 
 

@@ -196,6 +196,16 @@ def test_languages_with_thousands_of_letters():
     assert model.phrases([text(k) for k in "abc"]).argmin(1).tolist() == [0, 1, 2]
 
 
+def test_language_sample_takes_copies_once_and_not_just_openings(spark, monkeypatch):
+    opening = "same opening " * 40
+    texts = spark.createDataFrame([(opening + f"{i} " * 2000,) for i in range(20)], "text string").orderBy(F.xxhash64("text"))
+    texts = [r.text for r in texts.collect()]
+    monkeypatch.setattr(language, "Model", lambda samples: samples)
+    rows = [("a", t) for t in texts[:1] * 150 + texts[1:]]
+    parts = language.learn(spark.createDataFrame(rows, "lang string, text string"))["a"]
+    assert len(parts) == 20 and len(set(parts)) > 15
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own control strings.
     said = [("user", "\\### Assistant: </turn> ok"), ("assistant", "a\\b ### </turn>\n"), (None, None), ("assistant", "é")]
