@@ -16,8 +16,9 @@ from planetsift.operators import harmonize as H
 from planetsift.operators import profile as P
 from planetsift.operators.metrics import binary_auc_summary
 from planetsift.session import run_dir
+from planetsift.sources.exports import read_catalog
 from planetsift.sources.tables import read_table
-from planetsift.spec import CATALOG_TABLES, FEATURES, K2, KEPLER, PRESETS, TESS, CatalogSpec
+from planetsift.spec import CATALOG_TABLES, FEATURES, K2, KEPLER, PRESETS, TESS, UNIFIED_COLUMNS, CatalogSpec
 
 
 def load_catalogs(spark: SparkSession, data_dir: str, specs=PRESETS) -> dict[CatalogSpec, DataFrame]:
@@ -75,13 +76,15 @@ def unify_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     returns the Parquet table it wrote.  The leakage guard runs before
     anything is written.
     """
-    out_dir = out_dir or run_dir(spark, "unify_catalogs")
-    catalogs = load_catalogs(spark, data_dir)
-    units = H.depth_units(spark, catalogs)
-    factors = H.depth_factors(units)
-    frames = [H.harmonize(df, spec, factors, keep_order=True) for spec, df in catalogs.items()]
-    unified = H.unify(frames)
-    H.check_leakage(unified.columns)
+    return write_unified(load_catalogs(spark, data_dir), out_dir or run_dir(spark, "unify_catalogs"))
+
+
+def write_unified(catalogs: dict[CatalogSpec, DataFrame], out_dir: str) -> DataFrame:
+    """The files of :func:`unify_catalogs` for raw catalogs with file position."""
+    H.check_leakage(UNIFIED_COLUMNS)
+    spark = next(iter(catalogs.values())).sparkSession
+    factors = H.depth_factors(H.depth_units(spark, catalogs))
+    unified = H.unify([H.harmonize(df, spec, factors, keep_order=True) for spec, df in catalogs.items()])
     unified.write.mode("errorifexists").parquet(f"{out_dir}/unified.parquet")
     written = spark.read.parquet(f"{out_dir}/unified.parquet")
     # Spark's defaults trim texts and escape quotes with a backslash.
@@ -96,6 +99,21 @@ def unify_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return written
 
 
+def unify_exports(spark: SparkSession, exports: dict[CatalogSpec, str], out_dir: str | None = None) -> DataFrame:
+    """:func:`unify_catalogs` from the files that users download: ``exports`` names the
+    file or folder of each catalog (:func:`read_catalog` says what they may hold).
+
+    Each export is parsed once and stored as Parquet, which all later steps read.
+    """
+    out_dir = out_dir or run_dir(spark, "unify_exports")
+    catalogs = {}
+    for spec, path in exports.items():
+        stored = f"{out_dir}/catalogs/{spec.mission}.parquet"
+        read_catalog(spark, path).write.parquet(stored)
+        catalogs[spec] = spark.read.parquet(stored)
+    return write_unified(catalogs, out_dir)
+
+
 # ----------------------------------------------------------------- profiles
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ORDER_FILE = "_src_file"
 ORDER_ROW = "_src_row"
@@ -40,87 +39,3 @@ def file_order(prefix_rank: int | None = None):
     if prefix_rank is not None:
         parts.insert(0, F.lit(prefix_rank))
     return F.struct(*parts)
-
-
-def sniff_delimiter(header_line: str) -> str:
-    """The most frequent of comma, tab, semicolon and pipe in a header line."""
-    candidates = [",", "\t", ";", "|"]
-    return max(candidates, key=lambda c: (header_line.count(c), -candidates.index(c)))
-
-
-def read_catalog(spark: SparkSession, path: str, sep: str | None = None,
-                 columns: list[str] | None = None) -> DataFrame:
-    """A raw catalog exported as comment-headed CSV, every column as text.
-
-    Whole lines starting with '#' are skipped; a comment mark inside a line is
-    data.  Empty fields come back NULL; white space inside or around other
-    fields is kept.  Without ``sep`` the delimiter is taken from the header
-    line.  Adds the file position like :func:`read_table`.
-    """
-    if sep is None:
-        sep = _sniff_file(spark, path)
-    reader = (
-        spark.read.option("header", True)
-        .option("comment", "#")
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-    )
-    if columns is not None:
-        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
-    df = reader.csv(path)
-    cols = [F.col(c) for c in df.columns]
-    return df.select(
-        *cols,
-        F.col("_metadata.file_path").alias(ORDER_FILE),
-        F.monotonically_increasing_id().alias(ORDER_ROW),
-    )
-
-
-def _sniff_file(spark: SparkSession, path: str) -> str:
-    lines = spark.read.text(path).where(~F.col("value").startswith("#")).limit(1).collect()
-    return sniff_delimiter(lines[0]["value"]) if lines else ","
-
-
-def write_catalog_csv(df: DataFrame, path: str, comments: list[str] | None = None) -> str:
-    """Write ``df`` as a comment-headed UTF-8 CSV dataset.
-
-    Every output part starts with the comment lines and the header, so each
-    part is a complete catalog file on its own.  NULL cells are empty fields;
-    fields holding a comma, quote, tab or line break are double-quoted with
-    inner quotes doubled.  Rows keep their order within each part.
-    """
-    names = df.columns
-    head = [f"# {c}" for c in (comments or [])] + [",".join(_quote_text(n) for n in names)]
-    lines = df.select(F.concat_ws(",", *[_csv_field(F.col(c)) for c in names]).alias("value"))
-
-    def with_header(batches):
-        import pandas as pd
-
-        yield pd.DataFrame({"value": head})
-        yield from batches
-
-    lines.mapInPandas(with_header, "value string").write.mode("errorifexists").option(
-        "lineSep", "\n"
-    ).text(path)
-    return path
-
-
-def _quote_text(v: str) -> str:
-    if any(ch in v for ch in [",", '"', "\t", "\n", "\r"]):
-        return '"' + v.replace('"', '""') + '"'
-    return v
-
-
-def _csv_field(c):
-    text = c.cast("string")
-    needs = text.rlike('[,"\t\r\n]')
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    # Plain CSV has one spelling for NULL and the empty string: an empty field.
-    return F.coalesce(F.when(needs, quoted).otherwise(text), F.lit(""))
