@@ -21,6 +21,7 @@ gives files without blocks.  Columns other than doc_id and text are ignored.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -37,25 +38,19 @@ from planetsift.session import run_dir
 
 BLOCK_TOKENS = 1 << 18
 # Sizes that bound a task's memory; results don't depend on them.
-_ROWS, _WORDS, _KNOWN, _TOKENS = 1000, 50_000, 1_000_000, 1 << 20
-
-
-@functools.lru_cache(1)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
-    from tokenizers import Tokenizer
-
-    loaded = Tokenizer.from_file(path)
-    loaded.no_truncation()
-    loaded.no_padding()
-    return loaded
+_ROWS, _WORDS, _KNOWN, _TOKENS = 2000, 50_000, 1_500_000, 1 << 20
 
 
 class _Encoder:
     """Encodes texts; with ``by_word`` every distinct word once, as long as it is remembered."""
 
     def __init__(self, path: str, by_word: bool):
-        self.tokenizer, self.by_word = _tokenizer(path), by_word
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.by_word = Tokenizer.from_file(path), by_word
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self._forget()
 
     def _forget(self) -> None:
@@ -66,7 +61,7 @@ class _Encoder:
         for at in range(0, len(texts), _WORDS):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + _WORDS], add_special_tokens=False)]
             sizes[at : at + len(found)] = [len(f) for f in found]
-            ids.append(np.fromiter((i for f in found for i in f), np.uint32))
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
         return np.concatenate(ids), sizes
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +70,7 @@ class _Encoder:
             return self._encode(texts.to_pylist())
         if len(self.number) > _KNOWN:
             self._forget()
-        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         new = [w for w in words if w not in self.number]
@@ -90,6 +85,12 @@ class _Encoder:
         return self.ids[np.repeat(begins - total[:-1], sizes) + np.arange(total[-1])], np.diff(borders)
 
 
+@functools.lru_cache(1)
+def _encoder(path: str, by_word: bool) -> _Encoder:
+    """One for all tasks of a Python worker, so that words are remembered between them."""
+    return _Encoder(path, by_word)
+
+
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int | None = None, by_word: bool = False) -> DataFrame:
     """(doc_id, ids) with the ids of each whole text as unsigned 32-bit integers,
     little-endian, and ``end_id`` after them.  ``tokenizer`` is a file of the tokenizers
@@ -97,7 +98,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int | None = None, by_wor
     never join what it parts: every distinct word is then encoded once, with equal results."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(tokenizer, by_word)
+        encoder = _encoder(tokenizer, by_word)
         for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
             ids, sizes = encoder(batch.column(1).fill_null(""))
             if end_id is not None:
