@@ -49,16 +49,17 @@ def bucketize(df: DataFrame, by: Sequence[str], key: str, buckets: int = DEFAULT
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str],
-                   sums: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   sums: Sequence[str], buckets: int = DEFAULT_BUCKETS, ranges: Column | None = None) -> DataFrame:
     """Add ``cum_<c>`` for each ``c`` in ``sums``: the sum over rows of the same
-    group that sort at or before this row by ``order`` (ascending).
+    group that sort at or before this row by ``order`` (ascending).  ``ranges`` gives
+    the number of a row's value range where it can be told from the value itself.
 
     ``order[0]`` must be numeric; later entries only break ties, and the full
     ``order`` should be unique within a group.
     """
     by = list(by)
     key = order[0]
-    d = bucketize(df, by, key, buckets)
+    d = df.withColumn("_bucket", ranges) if ranges is not None else bucketize(df, by, key, buckets)
     totals = d.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -116,14 +117,18 @@ def seeded_hash(seed: int, c: Column) -> Column:
 
 
 def stratified_folds(df: DataFrame, label: str, row_id: str, k: int = 10, seed: int = 42,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Add ``fold`` in 0..k-1: within each label the rows are shuffled by a
     seeded hash of their id and dealt round-robin, so fold sizes of one class
     differ by at most one.  The result depends only on (id, seed) and the set
     of rows, never on partitioning or row order.
+
+    Hashes are spread evenly, so equal parts of their range hold about equally many
+    rows.  There are ``buckets`` parts or a few more, by default one for 100,000 rows.
     """
+    bits = max(1, ((buckets or df.count() // 100_000 + 1) - 1).bit_length())
     d = df.withColumn("_h", seeded_hash(seed, F.col(row_id))).withColumn("_one", F.lit(1))
-    ranked = running_totals(d, [label], ["_h", row_id], ["_one"], buckets)
+    ranked = running_totals(d, [label], ["_h", row_id], ["_one"], ranges=F.shiftright("_h", 64 - bits))
     return ranked.withColumn("fold", ((F.col("cum__one") - 1) % k).cast("int")).drop(
         "_h", "_one", "cum__one"
     )

@@ -36,10 +36,19 @@ def harmonized_frames(spark: SparkSession, data_dir: str, specs=PRESETS) -> tupl
     return frames, units
 
 
+def unscaled_frames(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Harmonized catalogs with depths as stored, for jobs that only count rows or gaps:
+    they need no pass that finds the depth units."""
+    factors = {s.mission: {"factor": 1.0} for s in PRESETS}
+    return [H.harmonize(df, spec, factors, keep_order=True) for spec, df in load_catalogs(spark, data_dir).items()]
+
+
 def unified_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled, deduplicated 27-column table (not written)."""
+    """The labelled, deduplicated 27-column table, written once for all who read it."""
     frames, _ = harmonized_frames(spark, data_dir)
-    return H.unify(frames)
+    path = run_dir(spark, "unified-table")
+    H.unify(frames).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _harmonize_one(spark: SparkSession, data_dir: str, spec: CatalogSpec) -> DataFrame:
@@ -119,13 +128,13 @@ def unify_exports(spark: SparkSession, exports: dict[CatalogSpec, str], out_dir:
 
 def rows_by_mission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unified rows per mission, largest first."""
-    counts = P.value_counts(unified_table(spark, data_dir), "mission")
+    counts = P.value_counts(H.unify(unscaled_frames(spark, data_dir)), "mission")
     return counts.select("mission", F.col("rows").cast("long"), F.col("rank").cast("int"))
 
 
 def rows_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unified rows per label class with their share, largest first."""
-    counts = P.value_counts(unified_table(spark, data_dir), "label")
+    counts = P.value_counts(H.unify(unscaled_frames(spark, data_dir)), "label")
     total = F.sum("rows").over(Window.partitionBy())
     return counts.select(
         "label", F.col("rows").cast("long"), (F.col("rows") / total).alias("share"), F.col("rank").cast("int")
@@ -134,14 +143,14 @@ def rows_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance_by_mission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unified rows per (mission, class), ranked within the mission."""
-    return P.class_balance(unified_table(spark, data_dir)).select(
+    return P.class_balance(H.unify(unscaled_frames(spark, data_dir))).select(
         "mission", "label", F.col("rows").cast("long"), F.col("rank").cast("int")
     )
 
 
 def missingness_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty unified columns with the largest share of missing values."""
-    return P.missingness(unified_table(spark, data_dir), 20).select(
+    return P.missingness(H.unify(unscaled_frames(spark, data_dir)), 20).select(
         "column_name", "missing_share", F.col("rank").cast("int")
     )
 
@@ -212,8 +221,7 @@ def disposition_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames, _ = harmonized_frames(spark, data_dir)
-    return H.training_rows(H.union_sources(frames))
+    return H.training_rows(H.union_sources(unscaled_frames(spark, data_dir)))
 
 
 def duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,8 +244,7 @@ def duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mission: raw, labelled and kept rows, and the class split kept."""
-    frames, _ = harmonized_frames(spark, data_dir)
-    stacked = H.union_sources(frames)
+    stacked = H.union_sources(unscaled_frames(spark, data_dir))
     before = stacked.groupBy("mission").agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count("label").alias("labelled_rows")
     )
@@ -264,9 +271,10 @@ def catalog_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = df.select(
         H.map_label(df, KEPLER).alias("label"), parse_number(F.col("koi_score")).alias("score")
     ).where(F.col("label").isNotNull() & F.col("score").isNotNull())
-    return binary_auc_summary(scored.withColumn("_all", F.lit(1)), ["_all"], "label", "score").select(
-        "n_pos", "n_neg", "roc_auc", "pr_auc"
-    )
+    found = binary_auc_summary(scored.withColumn("_all", F.lit(1)), ["_all"], "label", "score")
+    # A total over at most one row: it also gives one where nothing is scored.
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_pos", "n_neg")]
+    return found.agg(*counts, F.max("roc_auc").alias("roc_auc"), F.max("pr_auc").alias("pr_auc"))
 
 
 
