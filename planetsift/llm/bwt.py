@@ -4,12 +4,11 @@ The texts of a shard are rows of equal length, padded with 0.  A shard keeps its
 suffixes in order and, for each, the symbol before it (its transform).  Symbols are
 pairs of bytes, which halves the number of steps.
 
-Shards merge without comparing suffixes: the merged order begins as one shard after
-the other, and each step moves every suffix to the place of the one that begins a
-symbol earlier, keeping the order within a symbol.  After ``h`` steps the shards are
-interleaved as their suffixes' first ``h`` symbols demand.  Where two neighbours
-first differ gives their common prefix, so after enough steps what is still
-together repeats.
+Shards merge without sorting their suffixes anew.  All that is refined is the interleave:
+which shard the suffix at each merged place comes from.  Reading the transforms in this
+order, each shard from its start, gives the symbol before every merged suffix; sorting the
+places by it gives the interleave for prefixes a symbol longer.  Where neighbours first
+differ gives their common prefix, so what is together after all steps repeats.
 """
 
 from __future__ import annotations
@@ -64,11 +63,18 @@ def build(rows: np.ndarray, steps: int) -> Shard:
 
 def merge(shards: list[Shard], steps: int) -> tuple[np.ndarray, np.ndarray]:
     """All suffixes of the shards in one order, numbered through, and for each
-    place whether its first ``steps`` symbols differ from those before it."""
-    starts = np.cumsum([0] + [len(s.suffixes) for s in shards])
-    suffixes = np.concatenate([s.suffixes + a for s, a in zip(shards, starts)])
-    place = np.empty(len(suffixes), np.int64)
-    place[suffixes] = np.arange(len(suffixes))
-    follows = place[_earlier(suffixes, shards[0].width)]
-    order, fresh = _refine(np.concatenate([s.before for s in shards]), follows, steps)
-    return suffixes[order], fresh
+    place whether its first ``steps`` symbols differ from those before it.
+    Shards are in order by as many symbols at least."""
+    sizes = [len(s.suffixes) for s in shards]
+    source = np.repeat(np.arange(len(shards), dtype=np.uint16 if len(shards) < 1 << 16 else np.int64), sizes)
+    before = np.concatenate([s.before for s in shards])
+    symbols, group, fresh = np.empty_like(before), np.zeros(len(before), np.int64), np.zeros(len(before), bool)
+    for _ in range(steps):
+        symbols[np.argsort(source, kind="stable")] = before
+        sort = np.argsort(symbols, kind="stable")
+        following, group, source = symbols[sort], group[sort], source[sort]
+        fresh = np.concatenate([[True], (following[1:] != following[:-1]) | (group[1:] != group[:-1])])
+        group = np.cumsum(fresh)
+    merged = np.empty(len(before), np.int64)
+    merged[np.argsort(source, kind="stable")] = np.concatenate([s.suffixes + a for s, a in zip(shards, np.cumsum([0, *sizes[:-1]]))])
+    return merged, fresh
