@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 
@@ -30,7 +31,7 @@ from planetsift.llm.boosting import BoostedTrees
 
 # Elements without content, elements whose text isn't shown, and those that begin a block.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas select textarea button".split())
+HIDDEN = frozenset("script style noscript template head title iframe select textarea button".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4"
     " h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -43,6 +44,7 @@ ASIDE_TOKENS = frozenset(
     " recommended related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe tags teaser"
     " toolbar widget".split()
 )
+ASIDE = sorted(ASIDE_TOKENS)
 TAG_GROUPS = ("nav menu", "header", "footer", "aside", "form", "article main", "h1 h2 h3 h4 h5 h6", "p pre blockquote", "ul ol li dl dt dd", "a")
 _GROUP = {tag: i for i, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
 RAW = frozenset("script style title textarea noscript iframe".split())
@@ -50,9 +52,14 @@ NOT_P = BLOCKS - {"p"}
 ITEMS = frozenset("li dt dd tr td th option".split())
 LISTS = frozenset("ul ol dl table select".split())
 NO_TOKENS: frozenset = frozenset()
-# Comments, declarations and tags; a quoted attribute may hold ">".
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_CUT_OFF = re.compile(r"<[a-zA-Z/!][^<]*\Z")
+# Comments, declarations and tags; a quoted attribute may hold ">", unless quotes don't add up.
+_START = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+_MARKUP, _UNQUOTED = (
+    re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({attributes})>", re.S)
+    for attributes in (r"""(?:[^>"']|"[^"]*"|'[^']*')*+""", "[^>]*")
+)
+# Elements nested deeper than browsers allow are left out, and their text belongs to the one around them.
+DEEPEST = 512
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
@@ -73,10 +80,18 @@ class Page:
     def __init__(self, html: str):
         self.root = self.at = Node("#page", frozenset(), None)
         self.nodes: list[Node] = []
-        at = 0
-        while m := _MARKUP.search(html, at):
-            if m.start() > at:
-                self.text(html[at : m.start()])
+        self.opened: Counter = Counter()
+        at, markup = 0, _MARKUP
+        while start := _START.search(html, at):
+            m = markup.match(html, start.start())
+            if not m and markup is _MARKUP:
+                # A quote is never closed: from here on quotes mean nothing.
+                markup = _UNQUOTED
+                m = markup.match(html, start.start())
+            if start.start() > at:
+                self.text(html[at : start.start()])
+            if not m:  # cut off within a tag
+                return
             at = m.end()
             if tag := m.group(2):
                 tag = tag.lower()
@@ -86,13 +101,13 @@ class Page:
                     continue
                 self.open(tag, m.group(3))
                 if tag in RAW:
-                    end = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
-                    at = end.end() if end else len(html)
-                    self._close(tag)
+                    end = re.compile(f"</{tag}", re.I).search(html, at)
+                    at = html.find(">", end.end()) + 1 if end else 0
+                    at = at or len(html)
+                    if self.at.tag == tag:
+                        self._close(tag)
         if at < len(html):
-            rest = html[at:]
-            cut = _CUT_OFF.search(rest)
-            self.text(rest[: cut.start()] if cut else rest)
+            self.text(html[at:])
 
     def text(self, data: str):
         self.at.children.append(unescape(data) if "&" in data else data)
@@ -101,6 +116,8 @@ class Page:
         if tag in VOID:
             self.at.children.append(" ")
             return
+        if self.at.depth >= DEEPEST:
+            return
         if tag in BLOCKS and self._inside("p", NOT_P):
             self._close("p")
         if tag in ITEMS and self._inside(tag, LISTS):
@@ -112,8 +129,11 @@ class Page:
         self.nodes.append(node)
         self.at.children.append(node)
         self.at = node
+        self.opened[tag] += 1
 
     def _inside(self, tag: str, limits) -> bool:
+        if not self.opened[tag]:
+            return False
         node = self.at
         while node.parent and node.tag != tag:
             if node.tag in limits:
@@ -122,9 +142,11 @@ class Page:
         return node.tag == tag
 
     def _close(self, tag: str):
-        while self.at.tag != tag:
+        closed = None
+        while closed != tag:
+            closed = self.at.tag
+            self.opened[closed] -= 1
             self.at = self.at.parent
-        self.at = self.at.parent
 
 
 def features(page: Page) -> np.ndarray:
@@ -227,8 +249,10 @@ def _layout(r: random.Random) -> str:
     word = lambda: "".join(r.choice("bcdfglmnprst") + r.choice("aeiou") for _ in range(r.randint(1, 4)))
     says = lambda a, b: " ".join(word() + r.choice(["", "", "", "", ",", "."]) for _ in range(r.randint(a, b))) + "."
     links = lambda n: "".join(f'<li><a href="/{word()}">{says(1, 3)[:-1]}</a></li>' for _ in range(n))
-    named = lambda names: r.choice(["class", "id"]) + f'="{r.choice(names.split())}{r.choice(["", "-box", "-1", " wide"])}"'
-    inline = lambda s: r.choice([s, s, f"<b data-main>{s}</b>", f'{s} <a data-main href="/x">{word()}</a> {says(2, 9)}', f"<em data-main>{word()}</em> {s}"])
+    named = lambda names, more="": r.choice(["class", "id"]) + f'="{r.choice(names.split())}{r.choice(["", "-box", "-1", " wide"])}{more}"'
+    # Articles and whole pages, too, carry names that speak of menus, tags or comments.
+    also = lambda: r.choice(["", "", f" {r.choice(ASIDE)}-{word()}", f" has-{r.choice(ASIDE)}", f" {r.choice(ASIDE)}"])
+    inline = lambda s: r.choice([s, s, f"{s} <{(t := r.choice(['math', 'svg', 'object']))} data-main><i data-main>{word()}</i></{t}> {says(1, 5)}", f"<b data-main>{s}</b>", f'{s} <a data-main href="/x">{word()}</a> {says(2, 9)}', f"<em data-main>{word()}</em> {s}"])
 
     def noise() -> str:
         kind = r.randrange(12)
@@ -252,7 +276,9 @@ def _layout(r: random.Random) -> str:
         parts = [f"<h1 data-main>{says(3, 10)}</h1>"] if r.random() < 0.8 else []
         for _ in range(r.choice([1, 1, 2, 4, 8, 14])):
             kind = r.random()
-            if kind < 0.75:
+            if kind < 0.15:
+                parts.append(f'<p data-main><a data-main href="/{word()}">{says(1, 12)}</a></p>')
+            elif kind < 0.75:
                 parts.append(f"<p data-main>{inline(says(r.choice([1, 4, 20]), 90))}</p>")
             elif kind < 0.83:
                 parts.append(f"<h2 data-main>{says(1, 7)}</h2>")
@@ -266,13 +292,13 @@ def _layout(r: random.Random) -> str:
         if r.random() < 0.1:
             return inner
         t = r.choice(["article", "article", "article", "main", "div", "div", "section"])
-        names = "" if t in ("article", "main") and r.random() < 0.6 else " " + named("content article-body post entry-content story main-text post-content")
+        names = "" if t in ("article", "main") and r.random() < 0.6 else " " + named("content article-body post entry-content story main-text post-content", also())
         return f"<{t}{names} data-main>{inner}</{t}>"
 
     pieces = [noise() for _ in range(r.randint(0, 4))] + [article()] + [noise() for _ in range(r.randint(0, 4))]
     inner = "".join(pieces)
     if r.random() < 0.4:
-        inner = f"<div {named('page wrapper container layout site')} data-main>{inner}</div>"
+        inner = f"<div {named('page wrapper container layout site', also())} data-main>{inner}</div>"
     if r.random() < 0.15:
         return inner
     return f"<html data-main><head><title>{says(1, 8)}</title></head><body data-main>{inner}</body></html>"
@@ -287,7 +313,7 @@ class _Labelled(Page):
 
 
 @lru_cache(maxsize=1)
-def model(n_pages: int = 600, seed: int = 11) -> BoostedTrees:
+def model(n_pages: int = 1000, seed: int = 11) -> BoostedTrees:
     r = random.Random(seed)
     pages = [_Labelled(_layout(r)) for _ in range(n_pages)]
     return BoostedTrees().fit(np.concatenate([features(p) for p in pages]), np.concatenate([p.labels for p in pages]))
