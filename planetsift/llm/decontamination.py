@@ -150,8 +150,9 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with their own columns."""
-    bad = written(contamination(docs, items).where("contaminated").select(F.col("doc").alias("_bad")).distinct(), "contaminated")
-    return docs.join(hinted(bad), document_key() == F.col("_bad"), "left_anti")
+    bad = written(contamination(docs, items).where("contaminated").select("doc").distinct(), "contaminated")
+    held = docs.select(document_key().alias("doc"), F.struct("*").alias("held"))
+    return held.join(hinted(bad), "doc", "left_anti").select("held.*")
 
 
 def benchmark_overlap(spark, data_dir: str) -> DataFrame:

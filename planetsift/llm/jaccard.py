@@ -238,10 +238,10 @@ def grouped_documents(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFra
 
 def one_of_each(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest
-    doc_id, and every document that links with nothing."""
+    doc_id, and every document that links with nothing, with all its columns."""
     kept = grouped_documents(docs, k, percent).where("doc_id <=> component_id").select(F.col("row").alias("_row")).distinct()
-    found = docs.withColumn("_hash", F.xxhash64("doc_id", "text")).join(kept, F.col("_hash") == F.col("_row"))
-    return found.dropDuplicates(["_hash"]).select(docs.columns)
+    held = docs.select(F.xxhash64("doc_id", "text").alias("hash"), F.struct("*").alias("held"))
+    return held.join(kept, F.col("hash") == F.col("_row")).dropDuplicates(["hash"]).select("held.*")
 
 
 def near_duplicate_groups(spark, data_dir: str) -> DataFrame:

@@ -167,13 +167,11 @@ def taken_words(docs: DataFrame) -> DataFrame:
 def mixed_copies(docs: DataFrame) -> DataFrame:
     """The mix as whole documents: each comes as often as its words are taken on
     average, the fraction rounded up or down by a hash, so totals stay near."""
-    marked = docs.withColumn("_order", F.xxhash64("doc_id", "text"))
-    share = taken_words(docs).where("taken > 0").groupBy(F.col("order").alias("_order"))
-    share = share.agg(F.avg(F.col("taken") / F.col("size")).alias("_share"))
-    chance = F.shiftrightunsigned("_order", 11) / F.lit(float(1 << 53))
-    copies = F.floor(F.col("_share") + chance).cast("int")
-    joined = marked.join(share, "_order").withColumn("_copies", copies).where("_copies > 0")
-    return joined.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns)
+    held = docs.select(F.xxhash64("doc_id", "text").alias("order"), F.struct("*").alias("held"))
+    share = taken_words(docs).where("taken > 0").groupBy("order").agg(F.avg(F.col("taken") / F.col("size")).alias("share"))
+    chance = F.shiftrightunsigned("order", 11) / F.lit(float(1 << 53))
+    joined = held.join(share, "order").withColumn("copies", F.floor(F.col("share") + chance).cast("int")).where("copies > 0")
+    return joined.select("held", F.explode(F.expr("sequence(1, copies)"))).select("held.*")
 
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:

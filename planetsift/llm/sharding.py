@@ -11,7 +11,8 @@ handles and what is broadcast.  No record is shuffled except to number the rows
 of a slot, and a slot holds a few thousandths of the data at most, since keys
 are unique; rows that share a null or repeated key are spread by their text.
 
-Special cases: a null text has size 1; an empty table gives an empty result.
+Special cases: a null text has size 1; an empty table gives an empty result; columns of
+the input that are named like the added ones give way to them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 N_SLOTS = 4096
+ADDED = ("size", "text_crc32", "virtual_slot", "shard", "slot")
 MAP_SCHEMA = "version INT, virtual_slot INT, shard INT, slot_bytes LONG, slot_rows LONG, first_row LONG"
 
 
@@ -97,7 +99,8 @@ def place(records: DataFrame, table: DataFrame, order: list[str]) -> DataFrame:
 def _records(docs: DataFrame, keep: list[str]) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
-        *keep,
+        "doc_id",
+        F.struct(*[F.col(f"`{c}`") for c in keep if c not in ADDED]).alias("held"),
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
     ).withColumn("virtual_slot", virtual_slot(F.col("doc_id"), F.col("text_crc32")))
@@ -119,7 +122,7 @@ def shard_documents(
     table = slot_map(spark, sizes, assign_slots(sizes, n_shards, previous), version)
     if map_path:
         save_slot_map(table, map_path)
-    return place(records, table, ["doc_id", "text_crc32", "size"])
+    return place(records, table, ["doc_id", "text_crc32", "size"]).select("held.*", *ADDED)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -15,7 +15,8 @@ def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def hinted(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
-    """``df``, a written table, marked for broadcast if it has few rows; beyond
-    that Spark plans the join by itself."""
-    return F.broadcast(df) if df.count() <= most_rows else df
+def hinted(df: DataFrame, most_rows: int = 200_000, most_bytes: int = 16 << 20) -> DataFrame:
+    """``df``, a written table, marked for broadcast if it has few rows and its files are small;
+    beyond that Spark plans the join by itself."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size <= most_bytes and df.count() <= most_rows else df
