@@ -4,11 +4,13 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also begins in a doc
 with a smaller id.  Repeats are found with merged Burrows-Wheeler transforms, over
 the parts of texts that can repeat:
 
-1. Every string of ``LENGTH`` bytes holds an anchor: the ``GRAM`` bytes in it with the
-   smallest hash.  Equal strings have equal anchors, so an anchor seen in a single
-   document has no repeats around it.
-2. Around shared anchors, snippets are cut that hold every string with the anchor.
-   Equal snippets become one, with the smallest document id.
+0. Texts that equal one with a smaller id go whole.  Their strings are in the earlier
+   document too, so they take no part in the search.
+1. The anchor of a string of ``LENGTH`` bytes is the ``GRAM`` bytes in it with the smallest
+   hash.  Strings that follow each other and have one anchor form a snippet.  Equal
+   strings have equal anchors, so an anchor seen in a single document has no repeats.
+2. Snippets with shared anchors are cut out.  Equal ones become one, with the smallest
+   document id.
 3. Snippets with equal anchors meet in a task.  Shards of them get their
    transforms, which are merged; intervals whose common prefix has ``LENGTH`` bytes
    are repeats, and the smallest id in an interval goes back to its snippets.  A
@@ -27,6 +29,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,39 +42,37 @@ GRAM = 20
 REACH = LENGTH - GRAM
 SHARD_ROWS = 4096
 GROUP_ROWS = 2 * SHARD_ROWS
-RUNS = "name binary, first int, last int, earliest long"
+RUNS = "anchor long, name long, first int, last int, earliest long"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of one text."""
+    """The anchors of one text, as hashes, and their snippets: the place of the first
+    string times 32, plus the number of strings after it."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     wide = data.astype(np.uint64) + np.uint64(1)
     two = wide[:-1] * _FACTOR + wide[1:]
     four = scrambled(two[:-2] * _FACTOR + two[2:])
     eight = four[:-4] * _FACTOR + four[4:]
     sixteen = eight[:-8] * _FACTOR + eight[8:]
-    grams = scrambled(sixteen[: len(data) - GRAM + 1] * _FACTOR + four[16:])
-    least, span = grams, 1
+    least, span = scrambled(sixteen[: len(data) - GRAM + 1] * _FACTOR + four[16:]), 1
     while span <= REACH:
         step = min(span, REACH + 1 - span)
         least = np.minimum(least[: len(least) - step], least[step:])
         span += step
-    # A gram is an anchor if it is the least of some string that holds it.
-    edge = np.full(REACH, np.iinfo(np.uint64).max, np.uint64)
-    most, span = np.concatenate([edge * 0, least, edge * 0]), 1
-    while span <= REACH:
-        step = min(span, REACH + 1 - span)
-        most = np.maximum(most[: len(most) - step], most[step:])
-        span += step
-    at = np.flatnonzero(grams == most)
-    return at, grams[at]
+    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+    ends = np.append(starts[1:], len(least))
+    # Only text that repeats itself keeps an anchor for longer; it is cut into parts.
+    parts = -(-(ends - starts) // (REACH + 1))
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first = np.repeat(starts, parts) + part * (REACH + 1)
+    return least[first], first * 32 + np.minimum(np.repeat(ends, parts) - first, REACH + 1) - 1
 
 
 def _shared_anchors(docs: DataFrame) -> DataFrame:
-    """(doc, places, crowded): where documents have anchors that other documents have
-    too, and those of the places whose anchors may have a large group."""
+    """(doc, places): the snippets of documents whose anchors other documents have too,
+    as structs of place, anchor and whether the anchor may have a large group."""
 
     def read(batches):
         for batch in batches:
@@ -79,48 +80,49 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
             docs, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for first in range(0, len(docs), 500):
                 found = [_anchors(data[a:b]) for a, b in zip(offsets[first : first + 500], offsets[first + 1 : first + 501])]
-                sizes = [len(at) for at, _ in found]
+                sizes = [len(places) for _, places in found]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate([h for _, h in found]).view(np.int64)),
+                        pa.array(np.concatenate([anchors for anchors, _ in found]).view(np.int64)),
                         pa.array(np.repeat(docs[first : first + 500], sizes)),
                         pa.array(np.repeat(ids[first : first + 500], sizes)),
-                        pa.array(np.concatenate([at for at, _ in found]).astype(np.int32)),
+                        pa.array(np.concatenate([places for _, places in found])),
                     ],
-                    ["anchor", "doc", "id", "at"],
+                    ["anchor", "doc", "id", "place"],
                 )
 
-    posted = docs.select("doc", "id", "text").mapInArrow(read, "anchor long, doc long, id long, at int")
+    posted = docs.select("doc", "id", "text").mapInArrow(read, "anchor long, doc long, id long, place long")
     same = Window.partitionBy("anchor")
     shared = posted.select(
-        "doc", "at", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"), F.count("*").over(same).alias("n")
-    )
-    return shared.where("low < high").groupBy("doc").agg(
-        F.array_sort(F.collect_set("at")).alias("places"), F.collect_set(F.when(F.col("n") > GROUP_ROWS, F.col("at"))).alias("crowded")
+        "anchor", "doc", "place", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"), F.count("*").over(same).alias("n")
     )
+    place = F.struct("place", "anchor", (F.col("n") > GROUP_ROWS).alias("crowded"))
+    return shared.where("low < high").groupBy("doc").agg(F.collect_set(place).alias("places"))
 
 
-def _snippets(docs: DataFrame) -> DataFrame:
-    """(id, doc, start, anchor, snippet, crowded) around every shared anchor."""
-    places = written(_shared_anchors(docs).withColumnRenamed("doc", "_doc"), "anchor-places")
-    near = docs.join(hinted(places), F.col("doc") == F.col("_doc")).select("doc", "id", "text", "places", "crowded")
+def _snippets(docs: DataFrame, searched: DataFrame | None = None) -> DataFrame:
+    """(id, doc, start, anchor, snippet, crowded, name) for every shared anchor, with
+    ``name`` a hash of the snippet.  Only the documents in ``searched`` take part."""
+    places = written(_shared_anchors(docs if searched is None else searched).withColumnRenamed("doc", "_doc"), "anchor-places")
+    near = docs.join(hinted(places), F.col("doc") == F.col("_doc")).select("doc", "id", "text", "places")
 
     def read(batches):
-        for batch in batches:
-            columns = [[], [], [], [], [], []]
-            for doc, own, text, places, crowded in zip(*(c.to_pylist() for c in batch.columns)):
-                text = text.encode("utf-8", "surrogatepass")
-                for at in places:
-                    start = max(0, at - REACH)
-                    values = (own, doc, start, text[at : at + GRAM], text[start : at + LENGTH], at in crowded)
-                    for column, value in zip(columns, values):
-                        column.append(value)
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.bool_()]
-            names = ["id", "doc", "start", "anchor", "snippet", "crowded"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-    schema = "id long, doc long, start int, anchor binary, snippet binary, crowded boolean"
-    return written(near.mapInArrow(read, schema), "snippets")
+        for whole in batches:
+            for batch in (whole.slice(i, 200) for i in range(0, whole.num_rows, 200)):
+                data, offsets = text_bytes(batch.column(2))
+                sizes = pc.list_value_length(batch.column(3)).to_numpy()
+                place, anchor, crowded = batch.column(3).flatten().flatten()
+                place, raw = place.to_numpy(), data.tobytes()
+                begin = np.repeat(offsets[:-1], sizes) + (place >> 5)
+                cut = [raw[a:b] for a, b in zip(begin.tolist(), (begin + (place & 31) + LENGTH).tolist())]
+                doc, own = (pa.array(np.repeat(batch.column(i).to_numpy(), sizes)) for i in (0, 1))
+                start = pa.array((place >> 5).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [own, doc, start, anchor, pa.array(cut, pa.binary()), crowded], ["id", "doc", "start", "anchor", "snippet", "crowded"]
+                )
+
+    schema = "id long, doc long, start int, anchor long, snippet binary, crowded boolean"
+    return written(near.mapInArrow(read, schema).withColumn("name", F.xxhash64("snippet")), "snippets", compression="zstd")
 
 
 def _merged(snippets: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -161,13 +163,13 @@ def distinct_strings(snippets: list[bytes], ids: np.ndarray) -> tuple[pa.Array,
 
 
 def _dealt(snippets: DataFrame) -> DataFrame:
-    """(anchor, shard, snippet, id): the distinct snippets of large groups, dealt into
+    """(anchor, shard, snippet, id, name): the distinct snippets of large groups, dealt into
     shards of about ``GROUP_ROWS``."""
     crowded = written(snippets.where("crowded").groupBy("anchor", "snippet").agg(F.min("id").alias("id")), "crowded")
     sizes = crowded.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_ROWS)
     shards = written(sizes.select("anchor", F.ceil(F.col("n") / GROUP_ROWS).alias("shards")), "large-groups")
     return crowded.join(hinted(shards), "anchor").select(
-        "anchor", F.pmod(F.xxhash64("snippet"), "shards").cast("int").alias("shard"), "snippet", "id"
+        "anchor", F.pmod(F.xxhash64("snippet"), "shards").cast("int").alias("shard"), "snippet", "id", F.xxhash64("snippet").alias("name")
     )
 
 
@@ -179,11 +181,11 @@ def _earliest_across(dealt: DataFrame) -> DataFrame:
 
         def found():
             strings, least, most = distinct_strings(held, np.array(ids, np.int64))
-            names = [pa.array([v] * len(strings), t) for v, t in zip(shard, (pa.binary(), pa.int32()))]
+            names = [pa.array([v] * len(strings), t) for v, t in zip(shard, (pa.int64(), pa.int32()))]
             return pa.RecordBatch.from_arrays([*names, strings, pa.array(least), pa.array(most)], ["anchor", "shard", "string", "least", "most"])
 
         for batch in batches:
-            for *key, snippet, own in zip(*(c.to_pylist() for c in batch.columns)):
+            for *key, snippet, own, _ in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != shard:
                     if held:
                         yield found()
@@ -197,7 +199,7 @@ def _earliest_across(dealt: DataFrame) -> DataFrame:
         earlier, shard = {}, None
         for batch in batches:
             runs = []
-            for *key, snippet, own, is_string in zip(*(c.to_pylist() for c in batch.columns)):
+            for *key, snippet, own, name, is_string in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != shard:
                     earlier, shard = {}, key
                 if is_string:
@@ -205,17 +207,17 @@ def _earliest_across(dealt: DataFrame) -> DataFrame:
                     continue
                 ids = [min(own, earlier.get(snippet[i : i + LENGTH], own)) for i in range(len(snippet) - LENGTH + 1)]
                 edges = [0, *(i for i in range(1, len(ids)) if ids[i] != ids[i - 1]), len(ids)]
-                runs += [(snippet, a, b - 1, ids[a]) for a, b in zip(edges, edges[1:])]
-            columns = zip(*runs) if runs else [[]] * 4
-            types = [pa.binary(), pa.int32(), pa.int32(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["name", "first", "last", "earliest"])
+                runs += [(key[0], name, a, b - 1, ids[a]) for a, b in zip(edges, edges[1:])]
+            columns = zip(*runs) if runs else [[]] * 5
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "name", "first", "last", "earliest"])
 
     by_shard = dealt.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
-    strings = by_shard.mapInArrow(reduced, "anchor binary, shard int, string binary, least long, most long")
+    strings = by_shard.mapInArrow(reduced, "anchor long, shard int, string binary, least long, most long")
     holder = F.struct("anchor", "shard", "most")
     met = strings.groupBy("string").agg(F.min("least").alias("id"), F.collect_list(holder).alias("holders"))
     back = met.select("string", "id", F.explode("holders").alias("in")).where("in.most > id")
-    back = back.select("in.anchor", "in.shard", F.col("string").alias("snippet"), "id", F.lit(True).alias("is_string"))
+    back = back.select("in.anchor", "in.shard", F.col("string").alias("snippet"), "id", F.lit(0).cast("long").alias("name"), F.lit(True).alias("is_string"))
     both = dealt.withColumn("is_string", F.lit(False)).unionByName(back).repartition("anchor", "shard")
     return both.sortWithinPartitions("anchor", "shard", F.desc("is_string")).mapInArrow(read, RUNS)
 
@@ -232,56 +234,63 @@ def _earliest(snippets: DataFrame) -> DataFrame:
 
 def _earliest_together(snippets: DataFrame) -> DataFrame:
     """What ``_earliest`` gives, for groups that fit into a task."""
-    distinct = snippets.groupBy("anchor", "snippet").agg(F.min("id").alias("id"))
+    distinct = snippets.groupBy("anchor", "snippet").agg(F.min("id").alias("id")).withColumn("name", F.xxhash64("snippet"))
 
     def read(batches):
-        held, ids, begin, previous = [], [], 0, None
+        held, begin, previous = [], 0, None
 
         def found():
-            table = repeated_intervals(held, np.array(ids, np.int64))
+            anchors, snippets, ids, names = zip(*held)
+            table = repeated_intervals(snippets, np.array(ids, np.int64))
             change = np.ones(table.shape, bool)
             change[:, 1:] = table[:, 1:] != table[:, :-1]
             row, first = np.nonzero(change)
             last = np.append(first[1:] - 1, REACH)
             last[np.append(row[1:] != row[:-1], True)] = REACH
-            names = pa.array([held[i] for i in row], pa.binary())
-            return pa.RecordBatch.from_arrays(
-                [names, pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(table[row, first])],
-                ["name", "first", "last", "earliest"],
-            )
+            columns = [np.array(anchors)[row], np.array(names)[row], first.astype(np.int32), last.astype(np.int32), table[row, first]]
+            real = columns[-1] < np.iinfo(np.int64).max
+            return pa.RecordBatch.from_arrays([pa.array(c[real]) for c in columns], schema)
 
         for batch in batches:
             alone = []
-            for anchor, snippet, own in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != previous:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[0] != previous:
                     if len(held) - begin == 1:
                         # The only snippet with its anchor is one interval, whole.
-                        alone.append({"name": held.pop(), "first": 0, "earliest": ids.pop()})
-                    begin, previous = len(held), anchor
+                        anchor, snippet, own, name = held.pop()
+                        alone.append((anchor, name, 0, len(snippet) - LENGTH, own))
+                    begin, previous = len(held), row[0]
                     if begin >= 16 * SHARD_ROWS:
                         yield found()
-                        held, ids, begin = [], [], 0
-                held.append(snippet)
-                ids.append(own)
-            yield pa.RecordBatch.from_pylist([r | {"last": len(r["name"]) - LENGTH} for r in alone], schema)
+                        held.clear()
+                        begin = 0
+                held.append(row)
+            columns = zip(*alone) if alone else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], schema)
         if held:
             yield found()
 
-    schema = pa.schema([("name", pa.binary()), ("first", pa.int32()), ("last", pa.int32()), ("earliest", pa.int64())])
-    return (
-        distinct.repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(read, RUNS)
-    )
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+    schema = ["anchor", "name", "first", "last", "earliest"]
+    return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(read, RUNS)
+
+
+def _copies(docs: DataFrame) -> DataFrame:
+    """(doc, runs): documents whose whole text an earlier one has too."""
+    sized = docs.select("doc", "id", F.octet_length("text").alias("size"), F.unhex(F.md5("text")).alias("print")).where(F.col("size") >= LENGTH)
+    groups = sized.groupBy("print").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    groups = hinted(written(groups.select("print", "low"), "equal-texts"))
+    later = sized.join(groups, "print").where("id > low").dropDuplicates(["doc"])
+    return later.select("doc", F.array(F.struct(F.lit(0).alias("a"), F.col("size").alias("b"))).alias("runs"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc, spans): the bytes to remove, as sorted (start, end) that don't touch."""
-    snippets = _snippets(docs)
-    earliest = _earliest(snippets)
-    met = snippets.join(earliest, F.col("snippet") == F.col("name")).where("earliest < id")
+    """(doc, runs): the bytes to remove, as sorted (a, b) that may overlap."""
+    copies = written(_copies(docs), "copies")
+    snippets = _snippets(docs, docs.join(hinted(copies.select("doc")), "doc", "left_anti"))
+    met = snippets.select("doc", "id", "start", "anchor", "name").join(_earliest(snippets), ["anchor", "name"]).where("earliest < id")
     runs = met.select("doc", (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + LENGTH).alias("b"))
-    return runs.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("a", "b"))).alias("runs"))
+    return runs.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("a", "b"))).alias("runs")).unionByName(copies)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
