@@ -40,8 +40,8 @@ from planetsift.llm.storage import hinted, written
 LENGTH = 50
 GRAM = 20
 REACH = LENGTH - GRAM
-SHARD_ROWS = 4096
-GROUP_ROWS = 2 * SHARD_ROWS
+SHARD_ROWS = 1024  # with so few, the arrays of a merge stay in the processor's cache
+GROUP_ROWS = 8 * SHARD_ROWS
 RUNS = "anchor long, name long, first int, last int, earliest long"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -260,7 +260,7 @@ def _earliest_together(snippets: DataFrame) -> DataFrame:
                         anchor, snippet, own, name = held.pop()
                         alone.append((anchor, name, 0, len(snippet) - LENGTH, own))
                     begin, previous = len(held), row[0]
-                    if begin >= 16 * SHARD_ROWS:
+                    if begin >= 4 * SHARD_ROWS:
                         yield found()
                         held.clear()
                         begin = 0
