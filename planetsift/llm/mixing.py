@@ -2,9 +2,9 @@
 
 The documents of a source are laid end to end in a pseudorandom order and cut
 into blocks of ``block_words`` words; the last block of a source may be shorter.
-A source gets as many slots in the mix as its target needs.  Each slot draws its
-output shard, so the counts of a source over the shards are multinomial, while
-the source's total is exact.  Slot ``j`` of a source takes the block that a
+A source gets as many slots in the mix as its target needs.  A multinomial draw says
+how many of them each output shard gives to the source, and these counts alone decide
+which slots a shard has; the source's total is exact.  Slot ``j`` of a source takes the block that a
 pseudorandom permutation of its block numbers puts at ``j``; past the last block
 a new permutation starts, so repeats are even and no block is taken more often
 than the target allows.  Slots and documents meet in a join on the block number.
@@ -63,26 +63,33 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0
     return df.select("source", "source_size", "target", "n_blocks", "n_slots")
 
 
-def draw_slots(targets: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """The plan of the mix: (source, slot, out_shard, block), a row per slot.
+def _each_slot(runs: DataFrame, *keys: str) -> DataFrame:
+    """A row per ``slot`` of runs that have ``first`` and ``slots``, their number."""
+    chunks = runs.where("slots > 0").withColumn("chunk", F.explode(F.expr(f"sequence(0L, (slots - 1) div {SLOTS_PER_ROW})")))
+    # A number of partitions keeps adaptive execution from joining these few rows in one task.
+    n = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = f"sequence(first + chunk * {SLOTS_PER_ROW}, first + least(slots, (chunk + 1) * {SLOTS_PER_ROW}) - 1)"
+    return chunks.repartition(n, *keys, "chunk").select(*keys, "n_blocks", F.explode(F.expr(numbers)).alias("slot"))
+
+
+def draw_counts(targets: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """The multinomial draw: how many slots each output shard gives to each source, as
+    (source, n_blocks, out_shard, first, slots) with ``first`` the slots of the source in
+    shards before."""
+    slots = _each_slot(targets.select("source", "n_blocks", F.lit(0).cast("long").alias("first"), F.col("n_slots").alias("slots")), "source")
+    shard = F.pmod(F.xxhash64("source", "slot", F.lit(seed + 2)), F.lit(n_shards)).cast("int")
+    counts = slots.groupBy("source", "n_blocks", shard.alias("out_shard")).agg(F.count("*").alias("slots"))
+    before = Window.partitionBy("source").orderBy("out_shard").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0).cast("long")))
+
+
+def draw_slots(counts: DataFrame, seed: int) -> DataFrame:
+    """The plan of the mix: (source, slot, out_shard, block), a row per slot that
+    ``counts`` gives to a source.
 
     A permutation maps ``j`` to ``a * j + b`` modulo the number of blocks, with a
     prime ``a`` that doesn't divide it."""
-    rows = targets.where("n_slots > 0").select(
-        "source",
-        "n_blocks",
-        "n_slots",
-        F.explode(F.expr(f"sequence(0L, (n_slots - 1) div {SLOTS_PER_ROW})")).alias("chunk"),
-    )
-    # A number of partitions keeps adaptive execution from joining these few rows in one task.
-    n = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(n, "source", "chunk").select(
-        "source",
-        "n_blocks",
-        F.explode(
-            F.expr(f"sequence(chunk * {SLOTS_PER_ROW}, least(n_slots, (chunk + 1) * {SLOTS_PER_ROW}) - 1)")
-        ).alias("slot"),
-    )
+    rows = _each_slot(counts, "source", "out_shard")
     turn = F.expr("slot div n_blocks")
     primes = F.array(*[F.lit(p) for p in (1000003, 998244353, 104729, 15485863, 32452843, 49979687, 67867967, 86028121)])
     usable = F.filter(primes, lambda p: F.col("n_blocks") % p != 0)
@@ -93,8 +100,7 @@ def draw_slots(targets: DataFrame, n_shards: int, seed: int) -> DataFrame:
     block = (step.cast("decimal(19,0)") * (F.col("slot") % F.col("n_blocks")).cast("decimal(19,0)") + shift) % F.col(
         "n_blocks"
     ).cast("decimal(19,0)")
-    shard = F.pmod(F.xxhash64("source", "slot", F.lit(seed + 2)), F.lit(n_shards)).cast("int")
-    return rows.select("source", "slot", shard.alias("out_shard"), block.cast("long").alias("block"))
+    return rows.select("source", "slot", "out_shard", block.cast("long").alias("block"))
 
 
 def lay_out(sizes: DataFrame) -> DataFrame:
@@ -143,7 +149,7 @@ def mix(sizes: DataFrame, n_shards: int = 64, block_words: int = BLOCK_WORDS, se
     Returns the targets of the sources, the plan (a row per slot: source, slot,
     out_shard, block) and the pieces of documents that the blocks hold."""
     targets = source_targets(sizes, block_words=block_words)
-    return targets, draw_slots(targets, n_shards, seed), pieces(lay_out(sizes), block_words)
+    return targets, draw_slots(draw_counts(targets, n_shards, seed), seed), pieces(lay_out(sizes), block_words)
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
