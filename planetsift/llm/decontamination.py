@@ -10,7 +10,8 @@ words is one passage.  The search runs in four steps:
 3. Postings are shifted by the word's offset in the item.  Where all the rarest
    words of a passage land on one place, or within ``slop`` words for proximity
    matches, the passage is a candidate.
-4. Candidates are compared with the words of the document.
+4. Candidates are compared with the words of the document: the whole passage in its place
+   for exact matches, each of its words near its place for proximity matches.
 
 Upper and lower case A-Z are the same; words are runs of letters, digits and
 characters beyond ASCII.  A null text has no words and neither matches nor is
@@ -131,6 +132,30 @@ def exact_hits(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     return same.select("doc", covered.alias("n_hit"), F.array_sort(F.array_distinct("places.item")).alias("items"))
 
 
+def near_matches(docs: DataFrame, items: DataFrame, slop: int) -> DataFrame:
+    """(doc, item_id, start, n, at): passages all of whose words occur in a document near
+    their places, so that a word is shifted by ``slop`` places more than another at most.
+    ``at`` is where the rarest words put the passage."""
+    asked = items.select("item_id", words(plain_case(F.col("text"))).alias("words")).distinct()
+    found = written(search(docs, items, slop), "near-candidates").join(asked, "item_id")
+    found = found.withColumn("sought", F.slice("words", F.col("start") + 1, F.col("n"))).where(F.xxhash64("sought") == F.col("phrase"))
+    by_doc = found.groupBy("doc").agg(F.collect_set(F.struct("item_id", "start", "n", "at", "sought")).alias("places"))
+    texts = docs.select(document_key().alias("doc"), "text").join(by_doc, "doc").dropDuplicates(["doc"])
+
+    def fits(place: Column, held: Column) -> Column:
+        def from_shift(shift: Column) -> Column:
+            near = lambda i: F.slice(held, shift + slop + i + 1, F.lit(slop + 1))
+            return F.forall(F.sequence(F.lit(0), place["n"] - 1), lambda i: F.array_contains(near(i), F.get(place["sought"], i)))
+
+        least = F.lit(-slop)
+        return F.exists(F.sequence(F.greatest(place["at"] - slop, least), F.greatest(place["at"], least)), from_shift)
+
+    # Empty words before the text keep all places positive; the outer transform splits the text once.
+    held = F.concat(F.array_repeat(F.lit(""), slop), words(plain_case(F.col("text"))))
+    kept = F.transform(F.array(held), lambda w: F.filter("places", lambda p: fits(p, w)))[0]
+    return texts.select("doc", F.explode(kept).alias("place")).select("doc", "place.item_id", "place.start", "place.n", "place.at")
+
+
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Every document with doc (its key), doc_id, n_words, n_hit, items and
     contaminated: whether at least a twentieth of its words lie in passages."""

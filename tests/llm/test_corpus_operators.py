@@ -83,6 +83,21 @@ def test_mix_meets_targets(docs):
     assert mixing.mixed_copies(docs).columns == docs.columns
 
 
+def test_shards_take_blocks_by_the_draw(spark):
+    """The plan has the drawn counts, which spread as a multinomial draw does; blocks are taken evenly."""
+    targets = spark.createDataFrame([("a", 300, 900), ("b", 1000, 400), (None, 7, 21)], "source string, n_blocks long, n_slots long")
+    counts = mixing.draw_counts(targets, 8, seed=1)
+    drawn = {(r.source, r.out_shard): r.slots for r in counts.collect()}
+    plan = mixing.draw_slots(counts, seed=1).collect()
+    assert Counter((r.source, r.out_shard) for r in plan) == drawn
+    assert Counter(r.source for r in plan) == {"a": 900, "b": 400, None: 21}
+    assert set(Counter(r.block for r in plan if r.source == "a").values()) == {3}
+    spread = sum((drawn["a", i] - 900 / 8) ** 2 / (900 / 8) for i in range(8))
+    assert 0.5 < spread < 25
+    fewer = mixing.draw_slots(counts.where("out_shard < 4"), seed=1).count()
+    assert fewer == sum(n for (_, shard), n in drawn.items() if shard < 4)
+
+
 def test_benchmark_passages(spark, docs, texts):
     items = [("7", " ".join(texts[8].split()[:20]).upper()), ("8", "one two"), ("9", None), ("10", "never seen here")]
     found = {r.doc_id: r for r in decontamination.contamination(docs, spark.createDataFrame(items, "item_id string, text string")).collect()}
@@ -100,11 +115,28 @@ def test_benchmark_passages(spark, docs, texts):
         assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(words), len(hit), sorted(ids))
 
 
-def test_proximity_allows_inserted_words(spark):
+def test_proximity_allows_inserted_words_alone(spark):
     words = [f"w{i}" for i in range(13)]
-    docs = spark.createDataFrame([(1, " ".join(words[:6] + ["extra"] + words[6:]))], "doc_id long, text string")
-    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
-    assert decontamination.search(docs, items, slop=1).count() == 1
+    texts = [
+        words[:6] + ["extra"] + words[6:],
+        words[:3] + ["a", "b"] + words[3:],  # shifted too far
+        [w if w in ("w0", "w1", "w2") else "other" for w in words],  # three words of the passage
+        words[:1] + words[2:3] + words[1:2] + words[3:],  # two words in turn
+        ["before"] * 3 + words,
+        ["w9", "w5"],
+        words[::-1],
+    ]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] + [(7, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words).upper()), (2, None)], "item_id long, text string")
+
+    def fits(text, slop):
+        places = [[at - i for at, w in enumerate(text) if w == word] for i, word in enumerate(words)]
+        return any(all(any(0 <= p - shift <= slop for p in ps) for ps in places) for shift in range(-13, 20))
+
+    ids = docs.select("doc_id", decontamination.document_key().alias("doc"))
+    for slop in (1, 2):
+        found = decontamination.near_matches(docs, items, slop).join(ids, "doc")
+        assert {r.doc_id for r in found.collect()} == {i for i, t in enumerate(texts) if fits(t, slop)}
 
 
 def test_near_duplicates(docs, texts):
