@@ -30,6 +30,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,16 +101,31 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
     return shared.where("low < high").groupBy("doc").agg(F.collect_set(place).alias("places"))
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with compressed texts: joins on the document may shuffle them all."""
+
+    def read(batches):
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts = pa.array([pack(t) for t in batch.column(at).cast(pa.large_binary()).to_pylist()], pa.binary())
+            yield batch.set_column(at, "text", texts)
+
+    schema = ", ".join(f"{name} {'binary' if name == 'text' else kind}" for name, kind in docs.dtypes)
+    return docs.mapInArrow(read, schema)
+
+
 def _snippets(docs: DataFrame, searched: DataFrame | None = None) -> DataFrame:
     """(id, doc, start, anchor, snippet, crowded, name) for every shared anchor, with
     ``name`` a hash of the snippet.  Only the documents in ``searched`` take part."""
     places = written(_shared_anchors(docs if searched is None else searched).withColumnRenamed("doc", "_doc"), "anchor-places")
-    near = docs.join(hinted(places), F.col("doc") == F.col("_doc")).select("doc", "id", "text", "places")
+    near = _packed(docs.select("doc", "id", "text")).join(hinted(places), F.col("doc") == F.col("_doc")).select("doc", "id", "text", "places")
 
     def read(batches):
+        unpack = zstandard.ZstdDecompressor().decompress
         for whole in batches:
             for batch in (whole.slice(i, 200) for i in range(0, whole.num_rows, 200)):
-                data, offsets = text_bytes(batch.column(2))
+                data, offsets = text_bytes(pa.array([unpack(t) for t in batch.column(2).to_pylist()], pa.large_binary()))
                 sizes = pc.list_value_length(batch.column(3)).to_numpy()
                 place, anchor, crowded = batch.column(3).flatten().flatten()
                 place, raw = place.to_numpy(), data.tobytes()
@@ -299,13 +315,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     own = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     texts = docs.select("doc_id", own.alias("id"), F.xxhash64("doc_id", "text").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     runs = written(repeated_spans(texts).withColumnRenamed("doc", "_doc"), "repeats")
-    both = texts.join(hinted(runs), F.col("doc") == F.col("_doc"), "left").select("doc_id", "text", "runs")
+    both = _packed(texts.select("doc_id", "doc", "text")).join(hinted(runs), F.col("doc") == F.col("_doc"), "left").select("doc_id", "text", "runs")
 
     def read(batches):
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
             for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                data, spans = text.encode("utf-8", "surrogatepass"), []
+                data, spans = unpack(text), []
                 for run in runs or ():
                     if spans and run["a"] <= spans[-1]["end"]:
                         spans[-1]["end"] = max(spans[-1]["end"], run["b"])
