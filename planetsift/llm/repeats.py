@@ -119,7 +119,7 @@ def _snippets(docs: DataFrame, searched: DataFrame | None = None) -> DataFrame:
     """(id, doc, start, anchor, snippet, crowded, name) for every shared anchor, with
     ``name`` a hash of the snippet.  Only the documents in ``searched`` take part."""
     places = written(_shared_anchors(docs if searched is None else searched).withColumnRenamed("doc", "_doc"), "anchor-places")
-    near = _packed(docs.select("doc", "id", "text")).join(hinted(places), F.col("doc") == F.col("_doc")).select("doc", "id", "text", "places")
+    near = _packed(docs.select("doc", "id", "text")).join(places, F.col("doc") == F.col("_doc")).select("doc", "id", "text", "places")
 
     def read(batches):
         unpack = zstandard.ZstdDecompressor().decompress
@@ -315,7 +315,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     own = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     texts = docs.select("doc_id", own.alias("id"), F.xxhash64("doc_id", "text").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     runs = written(repeated_spans(texts).withColumnRenamed("doc", "_doc"), "repeats")
-    both = _packed(texts.select("doc_id", "doc", "text")).join(hinted(runs), F.col("doc") == F.col("_doc"), "left").select("doc_id", "text", "runs")
+    both = _packed(texts.select("doc_id", "doc", "text")).join(runs, F.col("doc") == F.col("_doc"), "left").select("doc_id", "text", "runs")
 
     def read(batches):
         unpack = zstandard.ZstdDecompressor().decompress
